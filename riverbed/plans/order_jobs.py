@@ -39,7 +39,7 @@ def category_enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 _SETTLED_SQL = """
 settled AS (
   SELECT category_id, updated_at,
-         arg_max(name, (name IS NOT NULL, name)) AS name
+         arg_max_null(name, (name IS NOT NULL, name)) AS name
   FROM categories GROUP BY category_id, updated_at)
 """
 CATEGORY_ENRICH_LOOKUP_SQL = f"""
@@ -67,7 +67,7 @@ def category_enrich_snapshot(spark: SparkSession, data_dir: str,
 
 CATEGORY_ENRICH_SNAPSHOT_SQL = f"""
 WITH snap AS (
-  SELECT category_id, arg_max(name, (updated_at, name IS NOT NULL, name)) AS name FROM categories
+  SELECT category_id, arg_max_null(name, (updated_at, name IS NOT NULL, name)) AS name FROM categories
   WHERE updated_at <= TIMESTAMPTZ '{SNAPSHOT_START}+00' GROUP BY category_id),
 j AS (SELECT o.seq, o.order_id, o.category_id, o.amount, coalesce(s.name, 'null') AS category_name
       FROM category_orders o LEFT JOIN snap s ON o.category_id = s.category_id)
@@ -111,7 +111,7 @@ CATEGORY_AMOUNT_TOTALS_SQL = r"""
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) AS r
                  FROM category_orders) WHERE r = 1),
-dim AS (SELECT category_id, arg_max(name, (updated_at, name IS NOT NULL, name)) AS name
+dim AS (SELECT category_id, arg_max_null(name, (updated_at, name IS NOT NULL, name)) AS name
         FROM categories GROUP BY category_id),
 n AS (SELECT coalesce(d.name, 'null') AS category_name,
              coalesce(regexp_full_match(regexp_replace(l.amount, '^ +| +$', '', 'g'),
@@ -135,7 +135,7 @@ def dimension_latest_versions(spark: SparkSession, data_dir: str,
 
 
 DIMENSION_LATEST_VERSIONS_SQL = """
-SELECT category_id, arg_max(name, (updated_at, name IS NOT NULL, name)) AS name,
+SELECT category_id, arg_max_null(name, (updated_at, name IS NOT NULL, name)) AS name,
        max(updated_at) AS updated_at, count(*)::BIGINT AS versions
 FROM categories GROUP BY category_id
 """

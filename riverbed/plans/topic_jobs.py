@@ -157,7 +157,7 @@ WITH r AS (SELECT DISTINCT * FROM inbound_lines WHERE topic = 'orders' AND value
 s AS (SELECT topic_partition, msg_offset, msg_ts, string_split(value, ',') AS f FROM r),
 o AS (SELECT topic_partition, msg_offset, msg_ts, f[1] AS order_id, f[2] AS category_id, f[3] AS amount
       FROM s WHERE len(f) >= 3),
-settled AS (SELECT category_id, updated_at, arg_max(name, (name IS NOT NULL, name)) AS name
+settled AS (SELECT category_id, updated_at, arg_max_null(name, (name IS NOT NULL, name)) AS name
             FROM categories GROUP BY category_id, updated_at),
 iv AS (SELECT category_id, name, updated_at AS f,
               lead(updated_at) OVER (PARTITION BY category_id ORDER BY updated_at) AS t FROM settled)
