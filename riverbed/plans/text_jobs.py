@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import upper_full
+from riverbed.functions.time import floor_timestamp
 from riverbed.operators import records, text
-from riverbed.operators.scan import plan_bucketing, running_row_number
 from riverbed.operators.sketches import approx_distinct
 from riverbed.operators.time_windows import windowed
 from riverbed.sources.tables import read_table
@@ -171,11 +171,26 @@ GROUP BY ALL
 """
 
 
-def approx_distinct_words_hourly(spark: SparkSession, data_dir: str,
+def approx_distinct_words_hourly(spark: SparkSession, data_dir: str, method: str = "exact",
                                  rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct words per hour of arrival (HyperLogLog++)."""
+    """Distinct words per hour of arrival.
+
+    ``exact`` (default) deduplicates (hour, word) pairs in one shuffle and
+    counts them, which is exact and spreads the work by word.  ``sketch``
+    uses HyperLogLog++ with relative error ``rsd`` and bounded memory per
+    hour; on hours with only a few dozen words a single register collision
+    can already move it by more than 5%, so it is not the default.
+    """
     tokens = text.tokenize(_lines(spark, data_dir), keep=["arrival_ts"])
-    out = windowed(tokens, "arrival_ts", 3600, aggs=[approx_distinct("word", rsd).alias("d")])
+    if method == "sketch":
+        out = windowed(tokens, "arrival_ts", 3600, aggs=[approx_distinct("word", rsd).alias("d")])
+    elif method == "exact":
+        hourly = tokens.select(floor_timestamp("arrival_ts", 3600).alias("h"), "word").distinct()
+        out = hourly.groupBy("h").agg(F.count(F.lit(1)).alias("d")).select(
+            F.col("h").alias("window_start"),
+            (F.col("h") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "d")
+    else:
+        raise ValueError("method must be exact or sketch")
     return out.select("window_start", "window_end", F.col("d").cast("double").alias("distinct_est"))
 
 
