@@ -131,8 +131,10 @@ def _delete_batch(spark, url: str, table: str, batch_id: int, props: dict[str, s
         exists = found.next()
         found.close()
         if exists:
+            # Spark creates the column with a quoted, case-preserved name.
+            q = meta.getIdentifierQuoteString().strip() or '"'
             stmt = conn.createStatement()
-            stmt.executeUpdate(f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
+            stmt.executeUpdate(f"DELETE FROM {table} WHERE {q}batch_id{q} = {int(batch_id)}")
             stmt.close()
     finally:
         conn.close()
