@@ -10,7 +10,6 @@ from riverbed.operators import count_windows, partitioning, records, rolling, sk
 from riverbed.operators import time_windows as tw
 from riverbed.operators import watermarks as wm
 from riverbed.operators.iterate import countdown
-from riverbed.operators.scan import plan_bucketing
 from riverbed.sources.tables import read_table
 
 EVENT_WINDOW_MS = 5000
@@ -504,5 +503,21 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01
     return sketches.heavy_hitters(words, "word", share)
 
 
-def _bucketing_for(df: DataFrame, order: str):
-    return plan_bucketing(df, order)
+def live_processing_time_windows(spark: SparkSession, data_dir: str, size_s: float = 10,
+                                 slide_s: float = 5, gap_s: float = 5) -> DataFrame:
+    """Tumbling, sliding and session windows on the wall clock at which each
+    record is processed rather than its recorded arrival time.
+
+    Run as a batch job, every record is processed at the job's start time,
+    so each kind yields the window holding that instant; the streaming form
+    (``riverbed.streaming.jobs.live_processing_time_windows``) stamps each
+    micro-batch as it runs."""
+    ticks = _counted(spark, data_dir).withColumn("proc_ts", F.current_timestamp())
+    aggs = [F.count(F.lit(1)).alias("records"), F.sum(F.col("cnt").cast("long")).alias("total")]
+    tumbling = tw.windowed(ticks, "proc_ts", size_s, aggs=aggs)
+    sliding = tw.windowed(ticks, "proc_ts", size_s, slide_s, aggs=aggs)
+    session = tw.sessions(ticks, "proc_ts", gap_s, aggs=aggs).withColumnsRenamed(
+        {"session_start": "window_start", "session_end": "window_end"})
+    return (tumbling.select(F.lit("tumbling").alias("kind"), "*")
+            .unionByName(sliding.select(F.lit("sliding").alias("kind"), "*"))
+            .unionByName(session.select(F.lit("session").alias("kind"), "*")))

@@ -192,9 +192,31 @@ FROM k WHERE watermark_ms IS NULL OR watermark_ms < s + 4999 GROUP BY ALL
 """
 
 
-def quarantined_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick records that do not parse, with their raw text."""
     _, bad = parse_ticks(topic_records(_records(spark, data_dir), "ticks"))
     return bad
 
 
+
+
+def numbers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of topic ``numbers`` that are not valid integers, with raw text."""
+    _, bad = parse_numbers(topic_records(_records(spark, data_dir), "numbers"))
+    return bad
+
+
+NUMBERS_QUARANTINE_SQL = r"""
+WITH t AS (SELECT topic_partition, msg_offset, value,
+                  regexp_replace(value, '^[ \t]+|[ \t]+$', '', 'g') AS v FROM inbound_lines
+           WHERE topic = 'numbers')
+SELECT topic_partition, msg_offset, value FROM t
+WHERE CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN TRY_CAST(v AS INTEGER) END IS NULL
+"""
+
+TICK_QUARANTINE_SQL = f"""
+SELECT topic_partition, msg_offset, value FROM inbound_lines i
+WHERE topic = 'ticks' AND NOT EXISTS (
+  SELECT 1 FROM ({_TICKS_SQL.format(src='inbound_lines')}) p
+  WHERE p.topic_partition = i.topic_partition AND p.msg_offset = i.msg_offset)
+"""

@@ -75,7 +75,7 @@ def test_ticks_ingest_each_record_once(spark, src, scratch_dir):
                                          "event_date")
     assert_same_rows(spark_rows(got), spark_rows(topic_jobs.ticks_ingest_table(spark, src)), "ingest")
     bad_rows = spark.read.parquet(bad).select("topic_partition", "msg_offset").distinct().count()
-    assert bad_rows == topic_jobs.quarantined_ticks(spark, src).select(
+    assert bad_rows == topic_jobs.tick_quarantine(spark, src).select(
         "topic_partition", "msg_offset").distinct().count()
 
 
