@@ -56,8 +56,13 @@ class Bucketing:
     low: int
     width: int
 
-    def bucket(self, ordinal: Column) -> Column:
-        return F.floor((ordinal - F.lit(self.low)) / F.lit(self.width)).cast("long")
+    def bucket(self, ordinal: str) -> Column:
+        """Bucket of the long column named ``ordinal``: integer floor
+        division, exact for any long and monotone in the order."""
+        off = f"({ordinal} - {self.low}L)"
+        w = f"{self.width}L"
+        return F.expr(f"CASE WHEN {off} >= 0 THEN {off} div {w} "
+                      f"ELSE -((-{off} + {w} - 1L) div {w}) END")
 
 
 def ordinal(df: DataFrame, order: str) -> Column:
@@ -149,14 +154,18 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     ``keys`` may be empty for a running aggregate over the whole input.
     Nulls in key columns form one key of their own.
     """
-    bucketing = bucketing or plan_bucketing(df, order)
     original = df.columns
     work = df.withColumn("_ord", ordinal(df, order))
-    work = work.withColumn("_bkt", bucketing.bucket(F.col("_ord")))
+    if "_bkt" not in original:
+        bucketing = bucketing or plan_bucketing(df, order)
+        work = work.withColumn("_bkt", bucketing.bucket("_ord"))
     work, kcols = null_safe_keys(work, keys)
     for i, s in enumerate(specs):
         work = work.withColumn(f"_v{i}", s.expr)
 
+    # Two passes over the (column-pruned) input: the per-bucket summary is
+    # combined map-side, so only one row per key, bucket and task crosses
+    # the network; the within-bucket scan is the one full shuffle.
     group = kcols + ["_bkt"]
     summary = work.groupBy(*group).agg(
         *[_bucket_agg(s.kind, F.col(f"_v{i}")).alias(f"_s{i}") for i, s in enumerate(specs)])
@@ -173,8 +182,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
         "before": Window.partitionBy(*group).orderBy("_ord").rangeBetween(Window.unboundedPreceding, -1),
         "upto": Window.partitionBy(*group).orderBy("_ord").rangeBetween(Window.unboundedPreceding, 0),
     }
+    keep = [c for c in original if c not in group]
     scanned = work.select(
-        *original, *group,
+        *keep, *group,
         *[_window_agg(s.kind, F.col(f"_v{i}")).over(frames[s.frame]).alias(f"_w{i}")
           for i, s in enumerate(specs)])
     joined = scanned.join(carry, on=group, how="left")
