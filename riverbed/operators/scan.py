@@ -51,18 +51,25 @@ class Running:
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Contiguous ranges of the numeric ordering value: ``(v - low) // width``."""
+    """Contiguous ranges of the numeric ordering value: ``(v - low) div width``.
 
-    low: int
-    width: int
+    ``low`` and ``width`` are numbers or scalar columns (for example scalar
+    subqueries measured on the input), so a plan can be built without
+    running anything.
+    """
+
+    low: Column | int
+    width: Column | int
 
-    def bucket(self, ordinal: str) -> Column:
-        """Bucket of the long column named ``ordinal``: integer floor
-        division, exact for any long and monotone in the order."""
-        off = f"({ordinal} - {self.low}L)"
-        w = f"{self.width}L"
-        return F.expr(f"CASE WHEN {off} >= 0 THEN {off} div {w} "
-                      f"ELSE -((-{off} + {w} - 1L) div {w}) END")
+    def bucket(self, ordinal: str, work: DataFrame) -> DataFrame:
+        """Add ``_bkt`` to ``work`` from its long column ``ordinal``: integer
+        floor division, exact for any long and monotone in the order."""
+        lo = self.low if isinstance(self.low, Column) else F.lit(self.low)
+        w = self.width if isinstance(self.width, Column) else F.lit(self.width)
+        work = work.withColumn("_blo", lo.cast("long")).withColumn("_bw", w.cast("long"))
+        off = f"({ordinal} - _blo)"
+        expr = f"CASE WHEN {off} >= 0 THEN {off} div _bw ELSE -((_blo - {ordinal} + _bw - 1) div _bw) END"
+        return work.withColumn("_bkt", F.expr(expr)).drop("_blo", "_bw")
 
 
 def ordinal(df: DataFrame, order: str) -> Column:
@@ -79,17 +86,17 @@ def default_bucket_count(df: DataFrame) -> int:
 
 
 def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None) -> Bucketing:
-    """Measure the range of the ordering column and split it evenly.
+    """Split the range of the ordering column into ``buckets`` equal ranges.
 
-    This runs one small aggregate job (minimum and maximum of one column).
+    The range is measured by a scalar subquery (minimum and maximum of one
+    column) that Spark runs as part of the query that uses the buckets.
     """
     buckets = buckets or default_bucket_count(df)
-    row = df.select(ordinal(df, order).alias("o")).agg(F.min("o"), F.max("o")).first()
-    low, high = row[0], row[1]
-    if low is None:
-        return Bucketing(0, 1)
-    span = high - low + 1
-    return Bucketing(int(low), max(1, -(-span // buckets)))
+    stats = (df.select(ordinal(df, order).alias("o"))
+             .agg(F.struct(F.min("o").alias("lo"), F.max("o").alias("hi")).alias("s")).scalar())
+    width = F.greatest(F.lit(1).cast("long"),
+                       F.ceil((stats["hi"] - stats["lo"] + F.lit(1)) / F.lit(buckets)).cast("long"))
+    return Bucketing(stats["lo"], width)
 
 
 def _default_literal(dtype: T.DataType) -> Column:
@@ -158,7 +165,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     work = df.withColumn("_ord", ordinal(df, order))
     if "_bkt" not in original:
         bucketing = bucketing or plan_bucketing(df, order)
-        work = work.withColumn("_bkt", bucketing.bucket("_ord"))
+        work = bucketing.bucket("_ord", work)
     work, kcols = null_safe_keys(work, keys)
     for i, s in enumerate(specs):
         work = work.withColumn(f"_v{i}", s.expr)
