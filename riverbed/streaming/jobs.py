@@ -60,6 +60,52 @@ def read_word_counts(spark, result_path: str) -> DataFrame:
     return tables.read_latest(spark, result_path, WORD_COUNT_SCHEMA)
 
 
+def start_kv_word_count(lines: DataFrame, client_factory, checkpoint: str, hash_name: str = "word_totals",
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Upsert each word's latest count into a key-value hash.  Each
+    micro-batch writes the absolute counts of the words it changed, so a
+    replayed batch writes the same values again and other fields and hashes
+    are never touched."""
+    from riverbed.streaming.sinks import write_hash_partitions
+
+    counts = text.count_words(text.tokenize(lines.select("line")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fields = batch.select(F.col("word").alias("field"), F.col("cnt").cast("string").alias("value"))
+        write_hash_partitions(fields, hash_name, client_factory)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger)
+
+
+HOURLY_SCHEMA = "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, records BIGINT, total BIGINT"
+
+
+def start_event_time_totals(ticks: DataFrame, result_path: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Complete per-word hourly event-time totals, each record (seq) once and
+    late records included; every micro-batch overwrites the (word, hour)
+    rows it changed in the result table."""
+    from riverbed.functions.time import window_start_ms
+
+    keyed = ticks.where(F.col("word").isNotNull() & F.col("cnt").isNotNull()).dropDuplicates(["seq"])
+    start = window_start_ms("ts_ms", 3_600_000)
+    hourly = keyed.groupBy("word", start.alias("s")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("cnt").cast("long")).alias("total"))
+    shaped = hourly.select("word", F.timestamp_millis("s").alias("window_start"),
+                           F.timestamp_millis(F.col("s") + F.lit(3_600_000)).alias("window_end"),
+                           "records", "total")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tables.merge_batch(batch, batch_id, result_path, HOURLY_SCHEMA,
+                           tables.replace_by_key(["word", "window_start"]))
+
+    writer = (shaped.writeStream.outputMode("update").foreachBatch(merge)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger)
+
+
 # ------------------------------------------------------------ keyed state
 
 ROLLING_OUT = "seq LONG, word STRING, cnt INT, running_sum LONG"
@@ -167,7 +213,8 @@ def _session_state(gap_ms: int):
             yield _session_row(key[0], start, last, rows, total, gap_ms)
             return
         frame = pd.concat(list(chunks), ignore_index=True)
-        times = (frame["arrival_ts"].astype("int64") // 1000).to_numpy()  # epoch ms
+        stamps = pd.to_datetime(frame["arrival_ts"], utc=True)
+        times = ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(milliseconds=1)).to_numpy()
         order = times.argsort(kind="stable")
         times = times[order]
         cnts = frame["cnt"].astype("int64").to_numpy()[order]

@@ -4,6 +4,7 @@ per-partition print writer."""
 import glob
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,19 +85,20 @@ class FileHashStore(HashStore):
 
     def hset_many(self, hash_name, mapping):
         for k, v in mapping.items():
-            self.fh.write(json.dumps([hash_name, k, v]) + "\n")
+            self.fh.write(json.dumps([time.time_ns(), hash_name, k, v]) + "\n")
 
     def close(self):
         self.fh.close()
 
 
 def _read_store(folder):
-    out = {}
-    for p in sorted(glob.glob(os.path.join(folder, "*.jsonl"))):
+    writes = []
+    for p in glob.glob(os.path.join(folder, "*.jsonl")):
         with open(p, encoding="utf-8") as fh:
-            for line in fh:
-                h, k, v = json.loads(line)
-                out[(h, k)] = v
+            writes += [json.loads(line) for line in fh]
+    out = {}
+    for _, h, k, v in sorted(writes, key=lambda w: w[0]):
+        out[(h, k)] = v
     return out
 
 
