@@ -1,6 +1,6 @@
 """Text column expressions.
 
-Splitting follows the classic Java ``String.split`` contract that line-based
+Splitting follows the classic Java ``String.split`` behaviour that line-based
 stream jobs are written against: an empty input gives one empty token,
 trailing empty tokens are dropped, and leading or interior empty tokens stay.
 Spark's own ``split`` keeps trailing empties, so trailing separators are

@@ -192,10 +192,11 @@ def test_iteration_pass_limit_is_an_error(spark):
 
 
 def test_custom_partitioner(spark):
-    df = spark.createDataFrame([("spark",), ("hadoop",), ("java",), ("other",), (None,)], "word string")
-    rule = partitioning.listed_keys_rule("word", ["spark", "hadoop", "flink", "hive", "java"], 6)
+    df = spark.createDataFrame([("velora",), ("quandis",), ("olundra",), ("Velora",), (" velora ",), (None,)],
+                               "word string")
+    rule = partitioning.listed_keys_rule("word", ["velora", "quandis", "morrel", "taskin", "olundra"], 6)
     got = {r.word: r.partition_id for r in partitioning.custom(df, 7, rule, 7).collect()}
-    assert got == {"spark": 1, "hadoop": 2, "java": 5, "other": 6, None: 6}
+    assert got == {"velora": 1, "quandis": 2, "olundra": 5, "Velora": 6, " velora ": 6, None: 6}
     import pytest
     with pytest.raises(ValueError):
         partitioning.custom(df, 6, rule, 7)
