@@ -68,3 +68,12 @@ def partition_sizes(df: DataFrame, stage: str) -> DataFrame:
     return (df.select(F.spark_partition_id().alias("partition_id"))
             .groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(stage).alias("stage"), "partition_id", "rows"))
+
+
+def trace_exchange(df: DataFrame, exchange, before: str = "partition_before",
+                   after: str = "partition_after") -> DataFrame:
+    """Tag each row with the partition it sat in before ``exchange`` (a
+    function from DataFrame to DataFrame that redistributes rows) and the
+    one it sits in afterwards."""
+    tagged = df.withColumn(before, F.spark_partition_id())
+    return exchange(tagged).withColumn(after, F.spark_partition_id())
