@@ -362,3 +362,93 @@ def start_relational_order_sink(records: DataFrame, url: str, table: str, quaran
 
     writer = distinct.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
+
+
+# ------------------------------------------------------------ two-level totals
+
+LEVEL_OUT = "rid LONG, sale_id LONG, level STRING, name STRING, total LONG"
+
+
+def _level_totals_state(key, chunks: Iterator[pd.DataFrame], state: GroupState):
+    total = state.get[0] if state.exists else 0
+    frame = pd.concat(list(chunks), ignore_index=True).sort_values(["sale_id", "rid"], kind="stable")
+    sums = frame["amount"].astype("int64").cumsum() + total
+    state.update((int(sums.iloc[-1]),))
+    yield pd.DataFrame({"rid": frame["rid"].astype("int64"), "sale_id": frame["sale_id"].astype("int64"),
+                        "level": frame["level"], "name": frame["name"], "total": sums.astype("int64")})
+
+
+def start_two_level_running_totals(sales: DataFrame, out_path: str, checkpoint: str,
+                                   record_id=None, trigger: dict | None = None) -> StreamingQuery:
+    """After each sale, the updated total of its province and of its city name,
+    with one running total per (level, name) kept as state across
+    micro-batches and restarts.
+
+    Each sale becomes one row per level, so a single stateful operator keyed
+    by (level, name) serves both levels; each micro-batch then pairs the two
+    level rows of every sale again by a per-record id.  ``record_id``
+    defaults to a hash of the file and row position of a file source; pass
+    e.g. ``xxhash64(topic, partition, offset)`` for a topic.
+    """
+    if record_id is None:
+        record_id = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    records = (sales.withColumn("rid", record_id).where(F.col("amount").isNotNull())
+               .select("rid", "sale_id", "province", "city", "amount"))
+    levels = records.select("rid", "sale_id", "amount", F.explode(F.array(
+        F.struct(F.lit("province").alias("level"), F.col("province").alias("name")),
+        F.struct(F.lit("city").alias("level"), F.col("city").alias("name")))).alias("l")) \
+        .select("rid", "sale_id", "amount", "l.level", "l.name").where(F.col("name").isNotNull())
+    totals = levels.groupBy("level", "name").applyInPandasWithState(
+        _level_totals_state, LEVEL_OUT, "total LONG", "Append", GroupStateTimeout.NoTimeout)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        p = batch.where(F.col("level") == "province").select(
+            "rid", "sale_id", F.col("name").alias("province"), F.col("total").alias("province_total"))
+        c = batch.where(F.col("level") == "city").select(
+            "rid", F.col("name").alias("city"), F.col("total").alias("city_total"))
+        paired = p.join(c, "rid", "left").select("sale_id", "province", "city", "province_total", "city_total")
+        (paired.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+
+    writer = totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+# ------------------------------------------------------------ heavy hitters
+
+HH_SCHEMA = "item STRING, c BIGINT"
+
+
+def start_heavy_hitters(ticks: DataFrame, state_path: str, checkpoint: str, k: int = 5000,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Misra-Gries counters over the whole word stream in bounded memory:
+    every micro-batch is summarised across tasks, merged with the previous
+    summary (at most ``k`` counters plus the running total), and stored as a
+    snapshot named by the batch id.  ``read_heavy_hitters`` reports the
+    frequent words."""
+    from riverbed.operators.sketches import misra_gries
+
+    words = ticks.select("word")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        summary, n = misra_gries(batch, "word", k)
+        prev = tables.read_latest(spark, state_path, HH_SCHEMA, before=batch_id)
+        prev_n = prev.where(F.col("item").isNull()).agg(F.sum("c")).first()[0] or 0
+        both = prev.where(F.col("item").isNotNull()).unionByName(summary).groupBy("item").agg(
+            F.sum("c").alias("c"))
+        top = both.orderBy(F.col("c").desc()).limit(k + 1).collect()
+        cut = top[k]["c"] if len(top) > k else 0
+        kept = both.where(F.col("c") > F.lit(cut)).select("item", (F.col("c") - F.lit(cut)).alias("c"))
+        total = spark.createDataFrame([(None, int(prev_n + n))], HH_SCHEMA)
+        kept.unionByName(total).write.mode("overwrite").parquet(tables.snapshot_path(state_path, batch_id))
+
+    writer = words.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def read_heavy_hitters(spark, state_path: str, share: float = 0.01) -> DataFrame:
+    """Words whose estimated share of the stream so far reaches 0.75 * share."""
+    state = tables.read_latest(spark, state_path, HH_SCHEMA)
+    n = state.where(F.col("item").isNull()).agg(F.sum("c")).first()[0] or 0
+    return state.where(F.col("item").isNotNull() & (F.col("c") >= F.lit(n * 0.75 * share))).select(
+        F.col("item").alias("word"), F.col("c").cast("double").alias("est_rows"))

@@ -96,3 +96,37 @@ def test_idle_session_closes_on_timeout(spark, scratch_dir):
         q.stop()
     sessions = sorted((r.rows, r.total) for r in got)
     assert sessions == [(1, 4), (2, 3)]
+
+
+def test_two_level_running_totals_stream(spark, src, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    ckpt = os.path.join(scratch_dir, "ck")
+    path = os.path.join(src, "regional_sales.parquet")
+    stage_chunks(path, folder, "sale_id", chunks=4, first=0, last=1)
+    jobs.start_two_level_running_totals(read_table_stream(spark, folder, "regional_sales", 1), out,
+                                        ckpt).awaitTermination()
+    stage_chunks(path, folder, "sale_id", chunks=4, first=2, last=3)
+    jobs.start_two_level_running_totals(read_table_stream(spark, folder, "regional_sales", 1), out,
+                                        ckpt).awaitTermination()
+    from riverbed.plans import sales_jobs
+    got = spark.read.parquet(out).drop("batch_id")
+    assert_same_rows(spark_rows(got), spark_rows(sales_jobs.totals_two_level_running(spark, src)), "two-level")
+
+
+def test_heavy_hitters_stream(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    folder, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    stage_chunks(os.path.join(data_dir, "word_ticks.parquet"), folder, "seq", chunks=3)
+    jobs.start_heavy_hitters(read_table_stream(spark, folder, "word_ticks", 1), state,
+                             os.path.join(scratch_dir, "ck"), k=200).awaitTermination()
+    got = {r.word: r.est_rows for r in jobs.read_heavy_hitters(spark, state).collect()}
+    exact = {r.word: r.n for r in spark.read.parquet(os.path.join(data_dir, "word_ticks.parquet"))
+             .where("word IS NOT NULL").groupBy("word").count().withColumnRenamed("count", "n").collect()}
+    n = sum(exact.values())
+    for w, f in exact.items():
+        if f >= 0.01 * n:
+            assert w in got
+        if f < 0.005 * n:
+            assert w not in got
+    for w, e in got.items():
+        assert abs(e - exact[w]) <= 0.001 * n or abs(e - exact[w]) <= n / 201
