@@ -71,9 +71,6 @@ def parse_delimited(df: DataFrame, value: str, specs: list[tuple[str, int, str]]
     return F.coalesce(valid, F.lit(False)), out
 
 
-TICK_FIELDS = [("ts_ms", 0, "int64"), ("word", 1, "text"), ("cnt", 2, "int32")]
-
-
 def parse_records(df: DataFrame, value: str, specs: list[tuple[str, int, str]],
                   min_fields: int, keep: list[str], quarantine: list[str],
                   exact_fields: bool = False, delimiter: str = ",") -> tuple[DataFrame, DataFrame]:

@@ -20,11 +20,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "riverbed",
+def build_session(master: str | None = "local[*]", app_name: str = "riverbed",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the library's defaults applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or fetch a session with the library's defaults applied.
+
+    ``master=None`` keeps the master chosen by ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
