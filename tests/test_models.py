@@ -107,3 +107,38 @@ def test_lateness_matches_model(spark, rows, delay):
     assert got == sorted(expected)
     kept = wm.fired_window_totals(marked, 5000, [], "cnt").agg(F.sum("total")).first()[0]
     assert (kept or 0) == sum(c for (_, c), (_, _, late) in zip(rows, expected) if not late)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.integers(-2, 5)),
+                min_size=1, max_size=50), st.integers(1, 6), st.sampled_from([True, False]))
+def test_sessions_match_model(spark, rows, width_s, keyed):
+    import datetime as dt
+
+    from riverbed.operators import time_windows as tw
+
+    base = dt.datetime(2026, 3, 1)
+    df = spark.createDataFrame([(k, base + dt.timedelta(seconds=t), c) for k, t, c in rows],
+                               "k string, t timestamp, c int")
+    keys = ["k"] if keyed else []
+    got = tw.sessions(df, "t", 5, keys=keys, aggs=[F.count(F.lit(1)).alias("n"), F.sum("c").alias("total")],
+                      bucketing=Bucketing(int(base.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6),
+                                          width_s * 1_000_000)).collect()
+    got = sorted(((r.k if keyed else None), int((r.session_start - base).total_seconds()),
+                  int((r.session_end - base).total_seconds()), r.n, r.total) for r in got)
+    expected = []
+    groups = {}
+    for k, t, c in rows:
+        groups.setdefault(k if keyed else None, []).append((t, c))
+    for k, items in groups.items():
+        items.sort()
+        start, last, n, total = None, None, 0, 0
+        for t, c in items:
+            if start is not None and t - last > 5:
+                expected.append((k, start, last + 5, n, total))
+                start = None
+            if start is None:
+                start, n, total = t, 0, 0
+            last, n, total = t, n + 1, total + c
+        expected.append((k, start, last + 5, n, total))
+    assert got == sorted(expected)
