@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,25 +44,26 @@ def _task_summary(k: int, item: str):
     return run
 
 
-def misra_gries(df: DataFrame, item: str, k: int = 5000) -> tuple[DataFrame, int]:
+def misra_gries(df: DataFrame, item: str, k: int = 5000) -> tuple[DataFrame, Column]:
     """Misra-Gries counters over the non-null values of ``item``.
 
     Returns ``(summary, n)``: summary rows (item, c) for at most about ``k``
     items, each count under-estimated by at most ``n / (k + 1)``, and ``n``
-    the number of non-null values.  Tasks summarise their rows with
-    vectorised counts; the merge adds at most ``k`` counters per task and
-    subtracts the (k+1)-th largest merged counter.
+    the number of non-null values as a scalar column.  Tasks summarise
+    their rows with vectorised counts; the merge adds at most ``k`` counters
+    per task and subtracts the (k+1)-th largest merged counter.  The cut and
+    the total are scalar subqueries of the same plan, so nothing runs until
+    the summary is used.
     """
-    per_task = (df.select(F.col(item).cast("string").alias("item"))
-                .where(F.col("item").isNotNull())
-                .mapInPandas(_task_summary(k, "item"), schema="item string, c long"))
+    values = df.select(F.col(item).cast("string").alias("item")).where(F.col("item").isNotNull())
+    per_task = values.mapInPandas(_task_summary(k, "item"), schema="item string, c long")
     merged = per_task.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("c").alias("c"))
-    n = per_task.where(F.col("item").isNull()).agg(F.sum("c")).first()[0] or 0
-    # Top k+1 is taken per partition and merged: at most k+1 rows reach the driver.
-    top = merged.orderBy(F.col("c").desc()).limit(k + 1).collect()
-    cut = top[k]["c"] if len(top) > k else 0
-    summary = merged.where(F.col("c") > F.lit(cut)).select("item", (F.col("c") - F.lit(cut)).alias("c"))
-    return summary, int(n)
+    n = per_task.where(F.col("item").isNull()).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n")).scalar()
+    # The (k+1)-th largest merged counter: a top-(k+1) per partition, merged.
+    top = merged.orderBy(F.col("c").desc()).limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > F.lit(k), F.min("c")).otherwise(F.lit(0)).alias("cut")).scalar()
+    summary = merged.where(F.col("c") > cut).select("item", (F.col("c") - cut).alias("c"))
+    return summary, n
 
 
 def heavy_hitters(df: DataFrame, item: str, share: float = 0.01, k: int = 5000) -> DataFrame:
@@ -71,5 +72,5 @@ def heavy_hitters(df: DataFrame, item: str, share: float = 0.01, k: int = 5000)
     when its estimate reaches ``0.75 * share``, so none below half the share
     appears while the error stays below ``1 / (k + 1)`` of the total."""
     summary, n = misra_gries(df, item, k)
-    return summary.where(F.col("c") >= F.lit(n * 0.75 * share)).select(
+    return summary.where(F.col("c") >= n * F.lit(0.75 * share)).select(
         F.col("item").alias(item), F.col("c").cast("double").alias("est_rows"))

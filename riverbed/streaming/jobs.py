@@ -431,7 +431,8 @@ def start_heavy_hitters(ticks: DataFrame, state_path: str, checkpoint: str, k: i
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        summary, n = misra_gries(batch, "word", k)
+        summary, n_col = misra_gries(batch, "word", k)
+        n = batch.sparkSession.range(1).select(n_col).first()[0] or 0
         prev = tables.read_latest(spark, state_path, HH_SCHEMA, before=batch_id)
         prev_n = prev.where(F.col("item").isNull()).agg(F.sum("c")).first()[0] or 0
         both = prev.where(F.col("item").isNotNull()).unionByName(summary).groupBy("item").agg(
