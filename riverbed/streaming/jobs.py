@@ -36,15 +36,21 @@ WORD_COUNT_SCHEMA = "word STRING, cnt BIGINT"
 
 
 def start_word_count(lines: DataFrame, result_path: str, checkpoint: str,
-                     dedupe_by: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                     dedupe_by: str | None = None, redelivery_window: str | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Keep the count of every word of a line stream in a result table.
 
     Counts are operator state; each micro-batch emits the words whose
     counts changed (update mode) and merges them into the result table.
     With ``dedupe_by`` a redelivered line (same id, seen before, also before
-    a restart) counts once.
+    a restart) counts once.  The ids seen are state; when redeliveries are
+    known to arrive within ``redelivery_window`` (e.g. ``"2 days"``) of the
+    first delivery's ``arrival_ts``, ids older than that are dropped from
+    state, which keeps it bounded on an endless stream.
     """
-    if dedupe_by:
+    if dedupe_by and redelivery_window:
+        lines = lines.withWatermark("arrival_ts", redelivery_window).dropDuplicatesWithinWatermark([dedupe_by])
+    elif dedupe_by:
         lines = lines.dropDuplicates([dedupe_by])
     counts = text.count_words(text.tokenize(lines.select("line")))
 

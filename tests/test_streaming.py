@@ -109,3 +109,12 @@ def test_event_windows_fire_once(spark, src, scratch_dir):
     assert set(keys) <= set(full)
     same = sum(1 for r in got if full[(r.word, r.window_start)] == r.total)
     assert same >= 0.9 * len(got)
+
+
+def test_exactly_once_with_bounded_state(spark, src, scratch_dir):
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _run_in_two_parts(spark, src, scratch_dir, "text_lines", "arrival_ts",
+                      lambda s: jobs.start_word_count(s, out, ckpt, dedupe_by="line_id",
+                                                      redelivery_window="30 days"))
+    assert_same_rows(spark_rows(jobs.read_word_counts(spark, out)),
+                     spark_rows(text_jobs.word_count_exactly_once(spark, src)), "exactly once, bounded")
