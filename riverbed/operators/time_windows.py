@@ -93,3 +93,27 @@ def streaming_sessions(df: DataFrame, time_col: str, gap_s: float, keys: list[st
     return grouped.select(*keys, F.col("_s.start").alias("session_start"),
                           F.col("_s.end").alias("session_end"),
                           *[c for c in grouped.columns if c not in keys and c != "_s"])
+
+
+def apply_per_window(df: DataFrame, time_col: str, size_s: float, keys: list[str],
+                     fn, schema: str, order: str | None = None) -> DataFrame:
+    """Call ``fn(key_tuple, rows)`` once per key and tumbling window with the
+    window's buffered rows (a pandas frame with ``window_start`` and
+    ``window_end`` added, sorted by ``order``); it may return any number of
+    rows of ``schema``.
+
+    Each call holds one key's rows of one window, so memory is bounded by
+    the window length; prefer a built-in aggregate when one fits, since it
+    combines partially before the shuffle.
+    """
+    import pandas as pd
+
+    w = F.window(time_col, _seconds(size_s))
+    framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+
+    def run(key, frame: pd.DataFrame) -> pd.DataFrame:
+        if order is not None:
+            frame = frame.sort_values(order, kind="stable")
+        return fn(key, frame)
+
+    return framed.groupBy(*keys, "window_start").applyInPandas(run, schema)

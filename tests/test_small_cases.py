@@ -200,3 +200,17 @@ def test_custom_partitioner(spark):
     import pytest
     with pytest.raises(ValueError):
         partitioning.custom(df, 6, rule, 7)
+
+
+def test_apply_per_window_user_function(spark):
+    df = _clock(spark)
+
+    def describe(key, rows):
+        import pandas as pd
+        return pd.DataFrame({"word": [key[0]], "n": [len(rows)], "first": [int(rows["cnt"].iloc[0])],
+                             "cnts": [list(rows["cnt"].astype(int))]})
+
+    out = tw.apply_per_window(df, "t", 30, ["word"], describe, "word string, n long, first long, cnts array<int>",
+                              order="t").collect()
+    got = sorted((r.word, r.n, r.first, list(r.cnts)) for r in out)
+    assert got == [("a", 4, 1, [1, 4, 8, 16]), ("b", 1, 2, [2]), ("b", 1, 32, [32])]
