@@ -85,18 +85,60 @@ def default_bucket_count(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
-def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None) -> Bucketing:
-    """Split the range of the ordering column into ``buckets`` equal ranges.
+@dataclass(frozen=True)
+class QuantileBucketing:
+    """Bucket boundaries at approximate quantiles of the ordering value, the
+    way a range partitioner picks them: each bucket holds about the same
+    number of rows however unevenly the order column is spread.
+
+    With ``split_ties`` every row's value is offset by a random fraction in
+    ``[0, 1)`` (the ordering values are integers), so rows sharing one
+    ordering value -- interchangeable copies -- can fall into several
+    consecutive buckets, and one value holding a third of all rows is still
+    spread over many tasks.  Only valid when tied rows may be taken in any
+    order (the ``rows`` frame without tiebreak columns).
+    """
+
+    splits: tuple[float, ...]
+    split_ties: bool = False
+    seed: int = 7
 
-    The range is measured by a scalar subquery (minimum and maximum of one
-    column) that Spark runs as part of the query that uses the buckets.
+    def without_tie_splitting(self) -> "QuantileBucketing":
+        return QuantileBucketing(self.splits, False, self.seed)
+
+    def value(self, ordinal: str) -> Column:
+        base = F.col(ordinal).cast("double")
+        return base + F.rand(self.seed) * F.lit(0.999) if self.split_ties else base
+
+    def bucket(self, ordinal: str, work: DataFrame) -> DataFrame:
+        """Add ``_bkt``: the index of the range holding the row's value (a
+        JVM binary search over the boundaries)."""
+        if not self.splits:
+            return work.withColumn("_bkt", F.lit(0).cast("long"))
+        from pyspark.ml.feature import Bucketizer
+
+        splits = [float("-inf"), *self.splits, float("inf")]
+        tagged = work.withColumn("_bv", self.value(ordinal))
+        bucketed = Bucketizer(splits=splits, inputCol="_bv", outputCol="_bvb", handleInvalid="keep").transform(tagged)
+        return bucketed.withColumn("_bkt", F.col("_bvb").cast("long")).drop("_bv", "_bvb")
+
+
+def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
+                   split_ties: bool = False) -> QuantileBucketing:
+    """Choose ``buckets`` contiguous ranges of the ordering column holding
+    about equal numbers of rows.
+
+    Runs one approximate-quantile pass over the ordering column (a
+    Greenwald-Khanna sketch per task, merged); only the boundaries, at most
+    ``buckets - 1`` numbers, reach the driver.
     """
     buckets = buckets or default_bucket_count(df)
-    stats = (df.select(ordinal(df, order).alias("o"))
-             .agg(F.struct(F.min("o").alias("lo"), F.max("o").alias("hi")).alias("s")).scalar())
-    width = F.greatest(F.lit(1).cast("long"),
-                       F.ceil((stats["hi"] - stats["lo"] + F.lit(1)) / F.lit(buckets)).cast("long"))
-    return Bucketing(stats["lo"], width)
+    shape = QuantileBucketing((), split_ties)
+    values = df.select(ordinal(df, order).alias("_o")).select(shape.value("_o").alias("_bv"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = values.approxQuantile("_bv", probs, min(0.01, 0.25 / buckets)) if probs else []
+    inner = tuple(sorted({b for b in bounds if b is not None}))
+    return QuantileBucketing(inner, split_ties)
 
 
 def _default_literal(dtype: T.DataType) -> Column:
@@ -155,7 +197,7 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
 
 def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[Running],
                        tiebreak: list[str] | None = None,
-                       bucketing: Bucketing | None = None) -> DataFrame:
+                       bucketing: "Bucketing | QuantileBucketing | None" = None) -> DataFrame:
     """Add one column per spec holding the running aggregate of each row.
 
     ``keys`` may be empty for a running aggregate over the whole input.
@@ -163,8 +205,11 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     """
     original = df.columns
     work = df.withColumn("_ord", ordinal(df, order))
+    ties_free = all(s.frame == "rows" for s in specs) and not tiebreak
     if "_bkt" not in original:
-        bucketing = bucketing or plan_bucketing(df, order)
+        bucketing = bucketing or plan_bucketing(df, order, split_ties=ties_free)
+        if isinstance(bucketing, QuantileBucketing) and bucketing.split_ties and not ties_free:
+            bucketing = bucketing.without_tie_splitting()
         work = bucketing.bucket("_ord", work)
     work, kcols = null_safe_keys(work, keys)
     for i, s in enumerate(specs):
@@ -202,7 +247,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
 
 def running_row_number(df: DataFrame, keys: list[str], order: str, name: str = "rn",
                        tiebreak: list[str] | None = None,
-                       bucketing: Bucketing | None = None) -> DataFrame:
+                       bucketing: "Bucketing | QuantileBucketing | None" = None) -> DataFrame:
     """1-based position of each row within its key in ``order`` (ties arbitrary)."""
     return running_aggregates(df, keys, order, [Running(name, "count", F.lit(1))],
                               tiebreak=tiebreak, bucketing=bucketing)
