@@ -36,8 +36,25 @@ def count_words(tokens: DataFrame, token: str = "word", out: str = "cnt") -> Dat
     return tokens.groupBy(token).agg(F.count(F.lit(1)).alias(out))
 
 
+# Token positions are packed under the line order: (line, pos) becomes
+# line * 2^24 + pos, so lines may hold up to 16,777,216 tokens.
+POS_BITS = 24
+
+
 def word_count_changelog(tokens: DataFrame, order: str = "line_id", pos: str = "pos",
                          token: str = "word", out: str = "n") -> DataFrame:
     """For each token occurrence, how many occurrences of the same word came at or
-    before it in (order, pos) order: the update stream of a running word count."""
-    return running_row_number(tokens, [token], order, name=out, tiebreak=[pos])
+    before it in (order, pos) order: the update stream of a running word count.
+
+    (order, pos) is packed into one long, so the only remaining ties are
+    redelivered copies of a line, which are interchangeable; the scan may
+    then spread even a heavily redelivered line over several tasks.  A line
+    with more tokens than the packing allows fails the job instead of
+    numbering wrongly.
+    """
+    limit = 1 << POS_BITS
+    packed = F.when(F.col(pos) < F.lit(limit),
+                    F.col(order).cast("long") * F.lit(limit) + F.col(pos).cast("long")).otherwise(
+        F.raise_error(F.lit(f"a line holds more than {limit} tokens")).cast("long"))
+    numbered = running_row_number(tokens.withColumn("_packed", packed), [token], "_packed", name=out)
+    return numbered.drop("_packed")
