@@ -141,6 +141,17 @@ def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
     return QuantileBucketing(inner, split_ties)
 
 
+def _row_order_is_reproducible(df: DataFrame) -> bool:
+    """True when every partition of ``df`` yields its rows in the same order
+    on every evaluation: no shuffle or sort sits between the scan and here."""
+    if df.isStreaming:
+        return False
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    unstable = ("Repartition", "Aggregate", "Join", "Window", "Sort", "Distinct", "Deduplicate",
+                "Union", "Sample", "MapPartitions", "FlatMapGroups")
+    return not any(name in plan for name in unstable)
+
+
 def _default_literal(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit("")
@@ -205,7 +216,11 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     """
     original = df.columns
     work = df.withColumn("_ord", ordinal(df, order))
-    ties_free = all(s.frame == "rows" for s in specs) and not tiebreak
+    # Splitting tied copies gives each row a random offset, evaluated once on
+    # the summary side and once on the scan side; the two agree only when
+    # rows reach this point in a reproducible order (straight from a scan).
+    ties_free = (all(s.frame == "rows" for s in specs) and not tiebreak
+                 and _row_order_is_reproducible(df))
     if "_bkt" not in original:
         bucketing = bucketing or plan_bucketing(df, order, split_ties=ties_free)
         if isinstance(bucketing, QuantileBucketing) and bucketing.split_ties and not ties_free:

@@ -15,7 +15,7 @@ def _skewed(spark):
     rows = [(i, "hot", i % 7) for i in range(0, 3000, 3)]
     rows += [(1500, "copied", 5)] * 1000
     rows += [(i, f"k{i % 50}", i % 11 - 3) for i in range(1, 3000, 3)]
-    return spark.createDataFrame(rows, "seq long, word string, cnt int").repartition(8)
+    return spark.createDataFrame(rows, "seq long, word string, cnt int")
 
 
 def test_hot_key_and_hot_copies_span_many_buckets(spark):
@@ -38,3 +38,12 @@ def test_running_sum_exact_under_skew(spark):
         totals[word] = totals.get(word, 0) + cnt
         expected[(seq, word, totals[word])] += 1
     assert got == expected
+
+
+def test_ties_are_split_only_for_reproducible_row_order(spark):
+    from riverbed.operators.scan import _row_order_is_reproducible
+    df = _skewed(spark)
+    assert _row_order_is_reproducible(df)
+    assert _row_order_is_reproducible(df.where("cnt > 0").select("seq", "word"))
+    assert not _row_order_is_reproducible(df.repartition(4))
+    assert not _row_order_is_reproducible(df.dropDuplicates(["seq"]))
