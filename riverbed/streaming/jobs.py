@@ -459,3 +459,24 @@ def read_heavy_hitters(spark, state_path: str, share: float = 0.01) -> DataFrame
     n = state.where(F.col("item").isNull()).agg(F.sum("c")).first()[0] or 0
     return state.where(F.col("item").isNotNull() & (F.col("c") >= F.lit(n * 0.75 * share))).select(
         F.col("item").alias("word"), F.col("c").cast("double").alias("est_rows"))
+
+
+# ------------------------------------------------------------ hourly distinct words
+
+def start_hourly_distinct_words(lines: DataFrame, out_path: str, checkpoint: str,
+                                lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Distinct words per hour of arrival on a live line stream.
+
+    (hour, word) pairs are deduplicated with state that the watermark on
+    arrival time evicts once an hour can receive no more lines, then counted
+    per hour; each hour's count is written once, when the hour closes.
+    """
+
+    tokens = text.tokenize(lines.withWatermark("arrival_ts", lateness), keep=["arrival_ts"])
+    pairs = tokens.select(F.window("arrival_ts", "1 hour").alias("w"), "word").dropDuplicates(["w", "word"])
+    counts = (pairs.groupBy("w").agg(F.count(F.lit(1)).cast("double").alias("distinct_est"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "distinct_est"))
+    writer = (counts.writeStream.format("parquet").option("path", out_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _start(writer, trigger)

@@ -130,3 +130,14 @@ def test_heavy_hitters_stream(spark, data_root, scratch_dir):
             assert w not in got
     for w, e in got.items():
         assert abs(e - exact[w]) <= 0.001 * n or abs(e - exact[w]) <= n / 201
+
+
+def test_hourly_distinct_words_stream(spark, src, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    stage_chunks(os.path.join(src, "text_lines.parquet"), folder, "arrival_ts", chunks=4)
+    jobs.start_hourly_distinct_words(read_table_stream(spark, folder, "text_lines", 1), out,
+                                     os.path.join(scratch_dir, "ck")).awaitTermination()
+    got = spark_rows(spark.read.parquet(out))
+    full = {r[0]: r for r in spark_rows(text_jobs.approx_distinct_words_hourly(spark, src))}
+    assert got and all(full[r[0]] == r for r in got)
+    assert len({r[0] for r in got}) == len(got)
