@@ -24,6 +24,7 @@ Frames:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,8 +96,10 @@ class QuantileBucketing:
     ``[0, 1)`` (the ordering values are integers), so rows sharing one
     ordering value -- interchangeable copies -- can fall into several
     consecutive buckets, and one value holding a third of all rows is still
-    spread over many tasks.  Only valid when tied rows may be taken in any
-    order (the ``rows`` frame without tiebreak columns).
+    spread over many tasks.  A split value is fenced into buckets holding
+    only that value.  Valid for the ``rows`` frame without tiebreak columns
+    (tied rows in any order) and for the ``before`` frame, whose carry then
+    leaves out earlier buckets of the row's own value.
     """
 
     splits: tuple[float, ...]
@@ -137,8 +140,13 @@ def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
     values = df.select(ordinal(df, order).alias("_o")).select(shape.value("_o").alias("_bv"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = values.approxQuantile("_bv", probs, min(0.01, 0.25 / buckets)) if probs else []
-    inner = tuple(sorted({b for b in bounds if b is not None}))
-    return QuantileBucketing(inner, split_ties)
+    inner = {b for b in bounds if b is not None}
+    if split_ties:
+        # A boundary inside [v, v + 1) splits the rows tied at v; fencing
+        # that range with boundaries at v and v + 1 keeps the split rows in
+        # buckets of their own, apart from any other ordering value.
+        inner |= {float(math.floor(b)) for b in inner} | {float(math.floor(b)) + 1.0 for b in inner}
+    return QuantileBucketing(tuple(sorted(inner)), split_ties)
 
 
 def _row_order_is_reproducible(df: DataFrame) -> bool:
@@ -206,6 +214,28 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
     return F.least(carry, within)
 
 
+def _strict_carry(summary: DataFrame, kcols: list[str], specs: list[Running]) -> DataFrame:
+    """Carry for the ``before`` frame when tied rows were split: what buckets
+    whose largest ordering value is below the bucket's smallest contribute.
+
+    Each bucket appears twice in one small table: as a summary entry at its
+    largest value and as a probe at its smallest; ordered by (value, probe
+    first), the probe's preceding rows are exactly those buckets.
+    """
+    strict = [(i, s) for i, s in enumerate(specs) if s.frame == "before"]
+    entries = summary.select(*kcols, F.col("_mx").alias("_po"), F.lit(1).alias("_pk"),
+                             F.col("_bkt").alias("_pb"), *[F.col(f"_s{i}") for i, _ in strict])
+    probes = summary.select(*kcols, F.col("_mn").alias("_po"), F.lit(0).alias("_pk"),
+                            F.col("_bkt").alias("_pb"),
+                            *[F.lit(None).cast(summary.schema[f"_s{i}"].dataType).alias(f"_s{i}")
+                              for i, _ in strict])
+    w = Window.partitionBy(*kcols).orderBy("_po", "_pk", "_pb").rowsBetween(Window.unboundedPreceding, -1)
+    both = entries.unionByName(probes)
+    out = both.select(*kcols, "_pk", F.col("_pb").alias("_bkt"),
+                      *[_carry_agg(s.kind, F.col(f"_s{i}")).over(w).alias(f"_b{i}") for i, s in strict])
+    return out.where(F.col("_pk") == 0).drop("_pk")
+
+
 def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[Running],
                        tiebreak: list[str] | None = None,
                        bucketing: "Bucketing | QuantileBucketing | None" = None) -> DataFrame:
@@ -219,7 +249,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     # Splitting tied copies gives each row a random offset, evaluated once on
     # the summary side and once on the scan side; the two agree only when
     # rows reach this point in a reproducible order (straight from a scan).
-    ties_free = (all(s.frame == "rows" for s in specs) and not tiebreak
+    ties_free = (all(s.frame in ("rows", "before") for s in specs) and not tiebreak
                  and _row_order_is_reproducible(df))
     if "_bkt" not in original:
         bucketing = bucketing or plan_bucketing(df, order, split_ties=ties_free)
@@ -234,12 +264,21 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     # combined map-side, so only one row per key, bucket and task crosses
     # the network; the within-bucket scan is the one full shuffle.
     group = kcols + ["_bkt"]
+    split = isinstance(bucketing, QuantileBucketing) and bucketing.split_ties
+    strict = split and any(s.frame == "before" for s in specs)
+    extents = [F.min("_ord").alias("_mn"), F.max("_ord").alias("_mx")] if strict else []
     summary = work.groupBy(*group).agg(
-        *[_bucket_agg(s.kind, F.col(f"_v{i}")).alias(f"_s{i}") for i, s in enumerate(specs)])
+        *[_bucket_agg(s.kind, F.col(f"_v{i}")).alias(f"_s{i}") for i, s in enumerate(specs)], *extents)
     earlier = Window.partitionBy(*kcols).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *group,
         *[_carry_agg(s.kind, F.col(f"_s{i}")).over(earlier).alias(f"_c{i}") for i, s in enumerate(specs)])
+    if strict:
+        carry = carry.join(_strict_carry(summary, kcols, specs), on=group, how="left")
+        for i, s in enumerate(specs):
+            if s.frame == "before":
+                carry = carry.withColumn(f"_c{i}", F.col(f"_b{i}"))
+        carry = carry.drop(*[f"_b{i}" for i, s in enumerate(specs) if s.frame == "before"])
 
     within_order = [F.col("_ord")] + [F.col(c) for c in (tiebreak or [])]
     base = Window.partitionBy(*group).orderBy(*within_order)

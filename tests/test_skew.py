@@ -47,3 +47,30 @@ def test_ties_are_split_only_for_reproducible_row_order(spark):
     assert _row_order_is_reproducible(df.where("cnt > 0").select("seq", "word"))
     assert not _row_order_is_reproducible(df.repartition(4))
     assert not _row_order_is_reproducible(df.dropDuplicates(["seq"]))
+
+
+def test_watermark_exact_with_hot_copies(spark):
+    from riverbed.operators import watermarks as wm
+
+    # Made-up rows for the test: one record redelivered 1000 times among
+    # 2000 others with event times out of order.
+    rows = [(i, (i * 7919) % 5000, "w", 1) for i in range(2000)]
+    rows += [(1000, 4321, "w", 1)] * 1000
+    df = spark.createDataFrame(rows, "seq long, ts_ms long, word string, cnt int")
+    plan = plan_bucketing(df, "seq", buckets=32, split_ties=True)
+    tagged = plan.bucket("_ord", df.withColumn("_ord", ordinal(df, "seq")))
+    hot_buckets = tagged.where("seq = 1000").select("_bkt").distinct().count()
+    assert hot_buckets >= 4
+    shared = tagged.where("seq = 1000").select("_bkt").distinct().join(
+        tagged.where("seq <> 1000").select("_bkt").distinct(), "_bkt").count()
+    assert shared == 0  # the hot value's buckets hold nothing else
+    got = Counter((r.seq, r.watermark_ms) for r in wm.assign_watermark(df, "seq", "ts_ms", 0).collect())
+    best, expected = {}, Counter()
+    running = None
+    for seq in sorted({r[0] for r in rows}):
+        best[seq] = running
+        running = max(ts for s, ts, _, _ in rows if s == seq) if running is None else max(
+            running, max(ts for s, ts, _, _ in rows if s == seq))
+    for seq, _, _, _ in rows:
+        expected[(seq, best[seq])] += 1
+    assert got == expected
