@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     from riverbed.session import build_session
 
     spark = build_session(master=None)
-    jobs[args.job](spark, args.data_dir).write.format(args.format).mode("overwrite").save(args.output)
+    jobs[args.job](spark, args.data_dir).write.format(args.format).mode("errorifexists").save(args.output)
 
 
 if __name__ == "__main__":

@@ -25,8 +25,7 @@ from riverbed.streaming.event_time import EventWindowJob
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    tables.write_batch_output(df, path, batch_id)
 
 
 def start_lookup_enrichment(orders: DataFrame, load_dimension: Callable[[], DataFrame], out_path: str,
@@ -54,8 +53,8 @@ def start_snapshot_enrichment(orders: DataFrame, dimension: DataFrame, as_of: st
     if not tables.snapshot_ids(spark, snap_path):
         snap = enrich.latest_versions(dimension, "category_id", "updated_at", "name",
                                       as_of=utc_instant(as_of), count_as=None)
-        snap.select(F.col("category_id").alias("_dk"), F.col("name").alias("_dname")).write.mode(
-            "overwrite").parquet(tables.snapshot_path(snap_path, 0))
+        tables.write_snapshot(snap.select(F.col("category_id").alias("_dk"), F.col("name").alias("_dname")),
+                              snap_path, 0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         snap = enrich.checked_broadcast(tables.read_latest(spark, snap_path, SNAPSHOT_SCHEMA))

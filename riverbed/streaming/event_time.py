@@ -11,8 +11,10 @@ them; each window is written once, in the micro-batch in which it fires.
 State lives in small tables next to the outputs, one snapshot per batch
 id: the largest event time seen (per source partition when the watermark
 is the smallest of several) and the totals of windows still open.  A
-replayed batch rewrites its own snapshots and output partitions, so a
-restart neither loses nor repeats a window.
+replayed batch writes equivalent snapshots and outputs into new attempt
+folders, and readers take one attempt per batch, so a restart neither
+loses nor repeats a window.  Read results with
+``riverbed.streaming.tables.read_batch_outputs``.
 """
 
 from __future__ import annotations
@@ -92,17 +94,16 @@ class EventWindowJob:
             fired = both.where(closes)
             still_open = both.where(~closes)
         self._write_partition(self._shape(fired), self.result_path, batch_id)
-        still_open.write.mode("overwrite").parquet(tables.snapshot_path(self._open_path(), batch_id))
-        spark.createDataFrame(sorted(new_marks.items()), MARKS_SCHEMA).coalesce(1).write.mode(
-            "overwrite").parquet(tables.snapshot_path(self._marks_path(), batch_id))
+        tables.write_snapshot(still_open, self._open_path(), batch_id)
+        tables.write_snapshot(spark.createDataFrame(sorted(new_marks.items()), MARKS_SCHEMA).coalesce(1),
+                              self._marks_path(), batch_id)
 
     def flush(self, spark, batch_id: int) -> None:
         """End of input: write every window still open, as batch ``batch_id``
         (one past the last processed batch)."""
         open_ = tables.read_latest(spark, self._open_path(), self.open_schema, before=batch_id)
         self._write_partition(self._shape(open_), self.result_path, batch_id)
-        open_.where(F.lit(False)).write.mode("overwrite").parquet(
-            tables.snapshot_path(self._open_path(), batch_id))
+        tables.write_snapshot(open_.where(F.lit(False)), self._open_path(), batch_id)
 
     # -- helpers -------------------------------------------------------
 
@@ -158,8 +159,7 @@ class EventWindowJob:
 
     @staticmethod
     def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        tables.write_batch_output(df, path, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

@@ -91,8 +91,8 @@ HOURLY_SCHEMA = "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, reco
 def start_event_time_totals(ticks: DataFrame, result_path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Complete per-word hourly event-time totals, each record (seq) once and
-    late records included; every micro-batch overwrites the (word, hour)
-    rows it changed in the result table."""
+    late records included; every micro-batch replaces the (word, hour)
+    rows it changed in a new snapshot of the result table."""
     from riverbed.functions.time import window_start_ms
 
     keyed = ticks.where(F.col("word").isNotNull() & F.col("cnt").isNotNull()).dropDuplicates(["seq"])
@@ -285,18 +285,16 @@ def start_ticks_ingest(records: DataFrame, table_path: str, quarantine_path: str
     """Typed tick table partitioned by event date, each record once across
     redeliveries and restarts; unparseable lines go to the quarantine folder
     with their raw text.  Both outputs are written per micro-batch under the
-    batch id, so a replayed batch overwrites its own files."""
+    batch id in attempt folders (``tables.read_batch_outputs`` takes one
+    attempt per batch), so a replayed batch is never counted twice."""
     distinct = topic_records(records, "ticks").dropDuplicates(RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_ticks(batch)
         good = good.select("topic_partition", "msg_offset", "ts_ms", "word", "cnt",
                            utc_date_of_ms("ts_ms").alias("event_date"))
-        (good.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "event_date")
-         .parquet(table_path))
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
+        tables.write_batch_output(good, table_path, batch_id, partition_by=["event_date"])
+        tables.write_batch_output(bad, quarantine_path, batch_id)
 
     writer = distinct.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -312,10 +310,8 @@ def start_numbers(records: DataFrame, out_path: str, quarantine_path: str, check
         good, bad = parse_numbers(batch)
         if strict and bad.limit(1).count():
             raise ValueError(f"invalid integer line in batch {batch_id}")
-        (good.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
+        tables.write_batch_output(good, out_path, batch_id)
+        tables.write_batch_output(bad, quarantine_path, batch_id)
 
     writer = numbers.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -363,8 +359,7 @@ def start_relational_order_sink(records: DataFrame, url: str, table: str, quaran
         good, bad = relational_order_rows(batch)
         write_jdbc_batch(good.select("order_id", "amount", "category_name"), url, table, batch_id,
                          properties)
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
+        tables.write_batch_output(bad, quarantine_path, batch_id)
 
     writer = distinct.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -412,8 +407,7 @@ def start_two_level_running_totals(sales: DataFrame, out_path: str, checkpoint:
         c = batch.where(F.col("level") == "city").select(
             "rid", F.col("name").alias("city"), F.col("total").alias("city_total"))
         paired = p.join(c, "rid", "left").select("sale_id", "province", "city", "province_total", "city_total")
-        (paired.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+        tables.write_batch_output(paired, out_path, batch_id)
 
     writer = totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -447,7 +441,7 @@ def start_heavy_hitters(ticks: DataFrame, state_path: str, checkpoint: str, k: i
         cut = top[k]["c"] if len(top) > k else 0
         kept = both.where(F.col("c") > F.lit(cut)).select("item", (F.col("c") - F.lit(cut)).alias("c"))
         total = spark.createDataFrame([(None, int(prev_n + n))], HH_SCHEMA)
-        kept.unionByName(total).write.mode("overwrite").parquet(tables.snapshot_path(state_path, batch_id))
+        tables.write_snapshot(kept.unionByName(total), state_path, batch_id)
 
     writer = words.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

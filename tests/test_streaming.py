@@ -71,10 +71,10 @@ def test_ticks_ingest_each_record_once(spark, src, scratch_dir):
     out, bad, ckpt = (os.path.join(scratch_dir, x) for x in ("out", "bad", "ckpt"))
     _run_in_two_parts(spark, src, scratch_dir, "inbound_lines", "msg_ts",
                       lambda s: jobs.start_ticks_ingest(s, out, bad, ckpt))
-    got = spark.read.parquet(out).select("topic_partition", "msg_offset", "ts_ms", "word", "cnt",
+    got = tables.read_batch_outputs(spark, out).select("topic_partition", "msg_offset", "ts_ms", "word", "cnt",
                                          "event_date")
     assert_same_rows(spark_rows(got), spark_rows(topic_jobs.ticks_ingest_table(spark, src)), "ingest")
-    bad_rows = spark.read.parquet(bad).select("topic_partition", "msg_offset").distinct().count()
+    bad_rows = tables.read_batch_outputs(spark, bad).select("topic_partition", "msg_offset").distinct().count()
     assert bad_rows == topic_jobs.tick_quarantine(spark, src).select(
         "topic_partition", "msg_offset").distinct().count()
 

@@ -9,6 +9,7 @@ from riverbed.plans import order_jobs, topic_jobs
 from riverbed.sources.tables import read_table, read_table_stream
 from riverbed.streaming.enrichment import (start_lookup_enrichment, start_snapshot_enrichment,
                                            start_topic_event_windows, start_topic_order_enrichment)
+from riverbed.streaming import tables
 from riverbed.streaming.event_time import EventWindowJob, flush_at_end
 from tests.helpers import assert_same_rows, spark_rows
 from tests.streaming_helpers import stage_chunks
@@ -39,7 +40,7 @@ def test_lookup_sees_versions_added_while_running(spark, data_root, scratch_dir)
     stage_chunks(src, folder, "seq", chunks=4, first=2, last=3)
     start_lookup_enrichment(read_table_stream(spark, folder, "category_orders", 1), load, out,
                             ckpt).awaitTermination()
-    got = spark.read.parquet(out).drop("batch_id")
+    got = tables.read_batch_outputs(spark, out).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(order_jobs.category_enrich_lookup(spark, data_dir)), "lookup")
 
 
@@ -55,7 +56,7 @@ def test_snapshot_ignores_later_changes(spark, data_root, scratch_dir):
     stage_chunks(src, folder, "seq", chunks=2, first=1, last=1)
     start_snapshot_enrichment(read_table_stream(spark, folder, "category_orders", 1), renamed,
                               order_jobs.SNAPSHOT_START, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).drop("batch_id")
+    got = tables.read_batch_outputs(spark, out).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(order_jobs.category_enrich_snapshot(spark, data_dir)),
                      "snapshot")
 
@@ -71,7 +72,7 @@ def test_topic_jobs_equal_batch(spark, data_root, scratch_dir):
     out, bad, ckpt = (os.path.join(scratch_dir, x) for x in ("orders", "orders_bad", "orders_ckpt"))
     start_topic_order_enrichment(read_table_stream(spark, folder, "inbound_lines", 1), load, out, bad,
                                  ckpt).awaitTermination()
-    got = spark.read.parquet(out).drop("batch_id")
+    got = tables.read_batch_outputs(spark, out).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(topic_jobs.orders_topic_enrich(spark, data_dir)), "orders")
 
     job = EventWindowJob(*(os.path.join(scratch_dir, x) for x in ("win", "late", "state")),
@@ -80,6 +81,6 @@ def test_topic_jobs_equal_batch(spark, data_root, scratch_dir):
                               os.path.join(scratch_dir, "ticks_bad"),
                               os.path.join(scratch_dir, "ticks_ckpt")).awaitTermination()
     flush_at_end(job, spark)
-    got = spark.read.parquet(job.result_path).drop("batch_id")
+    got = tables.read_batch_outputs(spark, job.result_path).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(topic_jobs.event_window_job_from_lines(spark, data_dir)),
                      "windows")

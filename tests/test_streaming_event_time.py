@@ -6,6 +6,7 @@ import os
 
 from riverbed.plans import tick_jobs
 from riverbed.sources.tables import read_table_stream
+from riverbed.streaming import tables
 from riverbed.streaming.event_time import EventWindowJob, flush_at_end
 from tests.helpers import assert_same_rows, spark_rows
 from tests.streaming_helpers import stage_chunks
@@ -26,9 +27,9 @@ def test_late_data_job_equals_batch(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "sf0.001")
     job = EventWindowJob(*(os.path.join(scratch_dir, x) for x in ("result", "late", "state")))
     _run(spark, data_dir, scratch_dir, job)
-    got = spark.read.parquet(job.result_path).drop("batch_id")
+    got = tables.read_batch_outputs(spark, job.result_path).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(tick_jobs.event_tumbling_late_data(spark, data_dir)), "windows")
-    late = spark.read.parquet(job.late_path).select("seq", "word", "cnt", "ts_ms", "window_start_ms",
+    late = tables.read_batch_outputs(spark, job.late_path).select("seq", "word", "cnt", "ts_ms", "window_start_ms",
                                                     "watermark_ms")
     assert_same_rows(spark_rows(late), spark_rows(tick_jobs.late_rows_report(spark, data_dir)), "late")
 
@@ -38,6 +39,6 @@ def test_multi_partition_job_equals_batch(spark, data_root, scratch_dir):
     job = EventWindowJob(*(os.path.join(scratch_dir, x) for x in ("result", "late", "state")),
                          delay_ms=0, partition_col="partition_no", partitions=(0, 1, 2, 3))
     _run(spark, data_dir, scratch_dir, job)
-    got = spark.read.parquet(job.result_path).drop("batch_id")
+    got = tables.read_batch_outputs(spark, job.result_path).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(tick_jobs.watermark_multi_partition(spark, data_dir)),
                      "multi")

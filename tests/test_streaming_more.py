@@ -26,9 +26,9 @@ def test_numbers_quarantine_and_strict_mode(spark, src, scratch_dir):
     out, bad = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "bad")
     jobs.start_numbers(read_table_stream(spark, folder, "inbound_lines", 1), out, bad,
                        os.path.join(scratch_dir, "ck")).awaitTermination()
-    assert_same_rows(spark_rows(spark.read.parquet(out).drop("batch_id")),
+    assert_same_rows(spark_rows(tables.read_batch_outputs(spark, out).drop("batch_id")),
                      spark_rows(topic_jobs.numbers_times_ten(spark, src)), "numbers")
-    assert_same_rows(spark_rows(spark.read.parquet(bad).drop("batch_id")),
+    assert_same_rows(spark_rows(tables.read_batch_outputs(spark, bad).drop("batch_id")),
                      spark_rows(topic_jobs.numbers_quarantine(spark, src)), "quarantine")
     q = jobs.start_numbers(read_table_stream(spark, folder, "inbound_lines", 1), out + "2", bad + "2",
                            os.path.join(scratch_dir, "ck2"), strict=True)
@@ -109,7 +109,7 @@ def test_two_level_running_totals_stream(spark, src, scratch_dir):
     jobs.start_two_level_running_totals(read_table_stream(spark, folder, "regional_sales", 1), out,
                                         ckpt).awaitTermination()
     from riverbed.plans import sales_jobs
-    got = spark.read.parquet(out).drop("batch_id")
+    got = tables.read_batch_outputs(spark, out).drop("batch_id")
     assert_same_rows(spark_rows(got), spark_rows(sales_jobs.totals_two_level_running(spark, src)), "two-level")
 
 
