@@ -106,12 +106,10 @@ def apply_per_window(df: DataFrame, time_col: str, size_s: float, keys: list[str
     the window length; prefer a built-in aggregate when one fits, since it
     combines partially before the shuffle.
     """
-    import pandas as pd
-
     w = F.window(time_col, _seconds(size_s))
     framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
-    def run(key, frame: pd.DataFrame) -> pd.DataFrame:
+    def run(key, frame):
         if order is not None:
             frame = frame.sort_values(order, kind="stable")
         return fn(key, frame)
