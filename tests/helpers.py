@@ -50,8 +50,6 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        if set(v.keys()) == {"key", "value"} and False:
-            return None
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     return v
 
