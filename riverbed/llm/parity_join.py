@@ -257,3 +257,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     final = final.select("digest", F.coalesce("first_id", "id").alias("component_id"))
     return rows.select("id", "size", "digest").join(final, "digest", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_duplicates(spark, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
