@@ -15,6 +15,7 @@ rest is verified on the shingle sets themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -140,36 +141,47 @@ def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[p
         yield tail
 
 
-def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a key group, not linked so far, whose sketches allow a link."""
+def _compare_groups(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of a key group, not linked so far, whose sketches allow a link.
+
+    With ``closest``, only the closest pair of any two components in the group.
+    """
     by = ["key", "low", "high"]
     for table in _groups(batches, by):
-        out_a, out_b = [], []
+        found = []
         names = np.stack([table[c].to_numpy() for c in by])
         starts = np.flatnonzero(np.r_[True, (names[:, 1:] != names[:, :-1]).any(0)])
         for start, end in zip(starts, np.r_[starts[1:], len(table)]):
-            group = table.slice(start, end - start)
-            size = group["size"].to_numpy()
-            order = np.argsort(size, kind="stable")
-            size, root, digest, block = size[order], *(group[c].to_numpy()[order] for c in ("root", "digest", "block"))
-            sketches = group["sketch"].to_pylist()
-            lengths = np.array([len(sketches[k]) // 8 for k in order])
-            crossing = names[1, start] != names[2, start]
-            # sizes rise, so partners of a row have its sketch length or the double one
-            width = {w: _folded_rows(sketches, order, lengths, w) for w in np.unique(lengths)}
-            for k in range(len(order) - 1):
-                stop = int(np.searchsorted(size, size[k] * 4 // 3, "right"))
-                other = np.arange(k + 1, stop)
-                other = other[(root[other] != root[k]) & ((block[other] != block[k]) | (not crossing))]
-                if len(other):
-                    base, rows = width[lengths[k]]
-                    apart = np.bitwise_count(rows[other - base] ^ rows[k - base]).sum(1)
-                    other = other[apart <= (size[other] + size[k]) // 7]
-                    out_a.append(np.full(len(other), digest[k]))
-                    out_b.append(digest[other])
-        if out_a:
-            a, b = np.concatenate(out_a), np.concatenate(out_b)
-            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            pairs = _compare_group(table.slice(start, end - start), bool(names[1, start] != names[2, start]))
+            if closest and len(pairs):
+                pairs = pairs[np.lexsort((pairs[:, 4], pairs[:, 3], pairs[:, 2]))]
+                pairs = pairs[np.r_[True, (pairs[1:, 2:4] != pairs[:-1, 2:4]).any(1)]]
+            found.append(pairs[:, :2])
+        pairs = np.concatenate(found)
+        yield pa.record_batch([pa.array(pairs.min(1)), pa.array(pairs.max(1))], ["a", "b"])
+
+
+def _compare_group(group: pa.Table, crossing: bool) -> np.ndarray:
+    """Rows of (digest, digest, lesser root, greater root, distance); ``crossing`` compares two blocks only."""
+    size = group["size"].to_numpy()
+    order = np.argsort(size, kind="stable")
+    size, root, digest, block = size[order], *(group[c].to_numpy()[order] for c in ("root", "digest", "block"))
+    sketches = group["sketch"].to_pylist()
+    lengths = np.array([len(sketches[k]) // 8 for k in order])
+    # Sizes rise, so the partners of a row have sketches of its own length or the double one.
+    width = {w: _folded_rows(sketches, order, lengths, w) for w in np.unique(lengths)}
+    found = [np.zeros((0, 5), np.int64)]
+    for k in range(len(order) - 1):
+        other = np.arange(k + 1, int(np.searchsorted(size, size[k] * 4 // 3, "right")))
+        other = other[(root[other] != root[k]) & ((block[other] != block[k]) | (not crossing))]
+        if len(other):
+            base, rows = width[lengths[k]]
+            apart = np.bitwise_count(rows[other - base] ^ rows[k - base]).sum(1).astype(np.int64)
+            near = apart <= (size[other] + size[k]) // 7
+            other, apart = other[near], apart[near]
+            found.append(np.column_stack([np.full(len(other), digest[k]), digest[other], np.minimum(root[other], root[k]),
+                                          np.maximum(root[other], root[k]), apart]))
+    return np.concatenate(found)
 
 
 def _folded_rows(sketches: list[bytes], order: np.ndarray, lengths: np.ndarray, words: int) -> tuple[int, np.ndarray]:
@@ -198,6 +210,20 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     return both.where(100 * common >= SHARE * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _unlinked_groups(shared: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
+    """Key groups that span several components, with sketches, sorted by blocks of bounded size."""
+    rest = shared.where("members > 2").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+    rest = rest.select("key", "digest", "members", F.coalesce("root", "digest").alias("root"))
+    mixed = rest.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
+    rest = rest.join(mixed.select("key"), "key", "left_semi").join(classes.select("digest", "size", "sketch"), "digest")
+    blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("digest"), blocks).cast("int"))
+    rest = rest.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rest = rest.select("key", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                       "block", "digest", "size", "root", "sketch")
+    return rest.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, the size of its shingle set and its class.
 
@@ -237,20 +263,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = stored(_verified(near, classes, docs), "links")
     roots = components(links)
 
-    label = F.coalesce("root", "digest")
-    rest = shared.where("members > 2").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    rest = rest.select("key", "digest", "members", label.alias("root"))
-    mixed = rest.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
-    rest = rest.join(mixed.select("key"), "key", "left_semi").join(classes.select("digest", "size", "sketch"), "digest")
-    blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
-    rest = rest.withColumn("block", F.pmod(F.xxhash64("digest"), blocks).cast("int"))
-    rest = rest.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rest = rest.select("key", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-                       "block", "digest", "size", "root", "sketch")
-    rest = rest.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    more = _verified(rest.mapInArrow(_compare_groups, "a long, b long"), classes, docs)
+    # The closest pairs join what belongs together; then every pair left is looked at.
+    for closest in (True, False):
+        compare = partial(_compare_groups, closest=closest)
+        pairs = _unlinked_groups(shared, components(links), classes).mapInArrow(compare, "a long, b long")
+        links = stored(links.unionByName(_verified(pairs, classes, docs)), "links")
 
-    roots = components(links.unionByName(more)).withColumnRenamed("node", "digest")
+    roots = components(links).withColumnRenamed("node", "digest")
     least = classes.join(roots, "digest").groupBy("root").agg(F.min("id").alias("first_id"))
     joined = roots.join(least, "root").select("digest", "first_id")
     final = classes.select("digest", "id").join(joined, "digest", "left")
@@ -262,3 +281,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def near_duplicates(spark, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate class, the one with the smallest id.
+
+    Rows that share an id count as one document; rows without an id stay.
+    """
+    classes = near_duplicate_classes(docs, id_col, text_col)
+    extra = classes.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("extra_id")).distinct()
+    return docs.join(extra, F.col(id_col) == F.col("extra_id"), "left_anti")
