@@ -151,6 +151,14 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[LeakIn
         yield LeakIndex([(r.id, r.text) for r in items.where(F.col("block") == block).collect()])
 
 
+def _holds_none(index: LeakIndex):
+    @arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not index.find(data) for data in text_bytes(texts)], pa.bool_())
+
+    return clean
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``(id_col, item_col, start, end, edits)`` for each benchmark item that a document holds.
@@ -182,11 +190,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                   item_text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; texts don't leave their rows."""
     for index in _blocks(benchmark, item_col, item_text_col):
-        @arrow_udf("boolean")
-        def clean(texts: pa.Array, index: LeakIndex = index) -> pa.Array:
-            return pa.array([not index.find(data) for data in text_bytes(texts)], pa.bool_())
-
-        docs = docs.where(clean(F.col(text_col)))
+        docs = docs.where(_holds_none(index)(F.col(text_col)))
     return docs
 
 

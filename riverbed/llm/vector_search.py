@@ -84,7 +84,7 @@ def scan_list(query: np.ndarray, rotated: np.ndarray, keep: int) -> np.ndarray:
 
 
 def _search(queries: pd.DataFrame, candidates: pd.DataFrame, keep: int) -> pd.DataFrame:
-    found = []
+    found = [pd.DataFrame({"query": np.zeros(0, np.int64), "score": np.zeros(0), "ids": np.zeros(0, object)})]
     if len(queries) and len(candidates):
         vectors = np.stack(candidates["vector"]).astype(float)
         turn = rotation(vectors.shape[1])
@@ -94,7 +94,7 @@ def _search(queries: pd.DataFrame, candidates: pd.DataFrame, keep: int) -> pd.Da
             rows = scan_list(query @ turn, rotated, keep)
             score = np.sqrt(((vectors[rows] - query) ** 2).sum(1))
             found.append(pd.DataFrame({"query": name, "score": score, "ids": candidates["ids"].to_numpy()[rows]}))
-    return pd.concat(found) if found else pd.DataFrame({"query": [], "score": [], "ids": []})
+    return pd.concat(found[1:] or found)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
