@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.llm.storage import stored
 
 
-def _hook(links: DataFrame, larger: bool) -> DataFrame:
+# Up to so many links are cheaper to hook in one task than to shuffle.
+ONE_TASK = 200_000
+
+
+def _hook(links: DataFrame, larger: bool, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Link every neighbour of a node to the least of its neighbourhood.
 
     ``larger`` moves the neighbours above the node, otherwise the node itself
@@ -17,14 +23,14 @@ def _hook(links: DataFrame, larger: bool) -> DataFrame:
     its own.
     """
     if larger:
-        sides = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        sides = gather(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
         least = sides.groupBy("a").agg(F.min("b").alias("least"))
         least = least.select("a", F.least("a", "least").alias("least"))
         moved = sides.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
+        moved = gather(moved.unionByName(least.select("a", F.col("least").alias("b"))))
     return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -45,4 +51,5 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         mark = seen
-        now = stored(_hook(_hook(now, larger=True), larger=False), "links")
+        gather = (lambda df: df.coalesce(1)) if seen[0] <= ONE_TASK else (lambda df: df)
+        now = stored(_hook(_hook(gather(now), True, gather), False, gather), "links")
