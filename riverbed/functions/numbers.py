@@ -3,7 +3,8 @@
 Spark's casts are lenient in ways a strict parser must not be: they accept
 non-ASCII digits and, outside ANSI mode, silently wrap.  These helpers first
 check the text against an ASCII pattern, then convert with ``try_cast`` so
-that values out of range become null instead of raising.
+that values out of range become null instead of raising.  The patterns end in ``\\z``: ``$``
+would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits.
-SIGNED_INTEGER = "^[+-]?[0-9]+$"
+SIGNED_INTEGER = "^[+-]?[0-9]+\\z"
 # Unsigned digits with an optional point and one or two decimals.
-MONEY_AMOUNT = "^[0-9]+(\\.[0-9]{1,2})?$"
+MONEY_AMOUNT = "^[0-9]+(\\.[0-9]{1,2})?\\z"
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), and an optional exponent.
-DECIMAL_NUMBER = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,7 +30,7 @@ def trim_chars(c: str | Column, chars: str = " ") -> Column:
     import re
 
     cls = "[" + "".join(re.escape(ch) for ch in chars) + "]"
-    return F.regexp_replace(_col(c), f"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(_col(c), f"^{cls}+|{cls}+\\z", "")
 
 
 def parse_int(c: str | Column, bits: int = 32, trim: str = " ") -> Column:

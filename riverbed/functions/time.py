@@ -33,9 +33,19 @@ def timestamp_to_micros(ts: str | Column) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def has_calendar_date(ms: str | Column) -> Column:
+    """True for epoch milliseconds within the years 1 to 9999, false for others and for a null.
+
+    A time in nanoseconds, say, is a valid number but no such date."""
+    return F.coalesce(_col(ms).between(-62_135_596_800_000, 253_402_300_799_999), F.lit(False))
+
+
 def utc_date_of_ms(ms: str | Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of session time zone.
+
+    Null where ``has_calendar_date`` is false."""
+    day = F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+    return F.when(has_calendar_date(ms), day)
 
 
 def floor_timestamp(ts: str | Column, size_seconds: int) -> Column:

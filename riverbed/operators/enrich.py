@@ -5,9 +5,8 @@ looks up the version valid when each fact arrived (``as_of_lookup``), or a
 snapshot frozen at job start (``snapshot_lookup``).  Each fact yields exactly
 one output row, with the text ``null`` for a miss.
 
-The dimension side is broadcast only after its row count has been checked
-against ``max_broadcast_rows``; above that the join is a shuffle join, where
-adaptive execution splits a hot key's partition.
+The joins carry no hint: Spark broadcasts the dimension when its size at run
+time allows that, and otherwise shuffles, splitting a hot key's partition.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MISSING = "null"
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _version_rank(key: str, version: str, name: str) -> Window:
@@ -56,14 +54,8 @@ def version_intervals(dim: DataFrame, key: str, version: str, name: str) -> Data
     return settled.select(key, F.col(name), F.col(version).alias("valid_from"), nxt.alias("valid_to"))
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small by counting it."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def as_of_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, fact_time: str, key: str,
-                 version: str, name: str, out: str,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                 version: str, name: str, out: str) -> DataFrame:
     """Append the dimension ``name`` valid at each fact's ``fact_time``.
 
     Equi-join on the exact key plus the validity interval; at most one
@@ -72,7 +64,6 @@ def as_of_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, fact_time: str
     """
     iv = version_intervals(dim, key, version, name).select(
         F.col(key).alias("_dk"), F.col(name).alias("_dname"), "valid_from", "valid_to")
-    iv = checked_broadcast(iv, max_broadcast_rows)
     cond = ((facts[fact_key] == iv["_dk"]) & (iv["valid_from"] <= facts[fact_time])
             & (iv["valid_to"].isNull() | (facts[fact_time] < iv["valid_to"])))
     joined = facts.join(iv, cond, "left")
@@ -80,13 +71,11 @@ def as_of_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, fact_time: str
 
 
 def snapshot_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, key: str, version: str,
-                    name: str, out: str, as_of: str | Column | None = None,
-                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                    name: str, out: str, as_of: str | Column | None = None) -> DataFrame:
     """Append the dimension ``name`` from one snapshot (latest versions at
     ``as_of``), the same for every fact; misses give ``null``."""
     snap = latest_versions(dim, key, version, name, as_of=as_of, count_as=None).select(
         F.col(key).alias("_dk"), F.col(name).alias("_dname"))
-    snap = checked_broadcast(snap, max_broadcast_rows)
     joined = facts.join(snap, facts[fact_key] == snap["_dk"], "left")
     return joined.select(*facts.columns, F.coalesce(F.col("_dname"), F.lit(MISSING)).alias(out))
 

@@ -3,13 +3,14 @@ a condition holds, emitting it once the condition fails.
 
 The loop runs as rounds over a shrinking DataFrame of values still in
 flight.  Lineage is cut with ``checkpoint()`` every few rounds so deep loops
-do not grow the plan without bound.  A pass limit turns a runaway loop into
-an error instead of a wrong row.
+do not grow the plan without bound.  An optional pass limit turns a runaway
+loop into an error instead of a wrong row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +23,22 @@ class PassLimitReached(RuntimeError):
 
 
 def iterate_until(df: DataFrame, value: str, step: Callable[[Column], Column],
-                  keep_going: Callable[[Column], Column], max_passes: int = 100,
+                  keep_going: Callable[[Column], Column], max_passes: int | None = None,
                   checkpoint_every: int = 10) -> DataFrame:
     """Do-while loop per row: ``v = step(v)`` at least once, again while
     ``keep_going(v)``.  Adds ``result`` and ``passes`` columns.
 
     Every round is one distributed job over the rows still looping; the
-    loop stops when none are left.  Raises ``PassLimitReached`` if rows are
-    still looping after ``max_passes``.
+    loop stops when none are left.  With ``max_passes``, raises
+    ``PassLimitReached`` if rows are still looping after so many rounds.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     state = df.withColumn("result", F.col(value)).withColumn("passes", F.lit(0).cast("long"))
     done = None
-    for i in range(1, max_passes + 1):
+    for i in count(1):
+        if max_passes is not None and i > max_passes:
+            raise PassLimitReached(f"values still looping after {max_passes} passes")
         state = state.withColumn("result", step(F.col("result"))).withColumn(
             "passes", F.col("passes") + F.lit(1))
         flag = keep_going(F.col("result"))
@@ -47,7 +50,6 @@ def iterate_until(df: DataFrame, value: str, step: Callable[[Column], Column],
             done = done.checkpoint()
         if state.isEmpty():
             return done
-    raise PassLimitReached(f"values still looping after {max_passes} passes")
 
 
 def countdown(seed: Column, max_passes: int | None = None) -> tuple[Column, Column]:

@@ -96,7 +96,6 @@ def category_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = enrich.latest_versions(_dim(spark, data_dir), "category_id", "updated_at", "name",
                                  count_as=None).select(F.col("category_id").alias("_dk"),
                                                        F.col("name").alias("_dname"))
-    dim = enrich.checked_broadcast(dim)
     named = latest.join(dim, latest["category_id"] == dim["_dk"], "left").select(
         "amount", F.coalesce(F.col("_dname"), F.lit(enrich.MISSING)).alias("category_name"))
     valid = is_money_amount("amount")

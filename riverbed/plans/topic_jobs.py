@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_decimal_number, parse_int
 from riverbed.functions.text import upper_full
-from riverbed.functions.time import utc_date_of_ms
+from riverbed.functions.time import has_calendar_date, utc_date_of_ms
 from riverbed.operators import records
 from riverbed.operators import watermarks as wm
 from riverbed.plans.order_jobs import enrich_orders_as_of
@@ -172,9 +172,13 @@ FROM o LEFT JOIN iv ON o.category_id = iv.category_id AND iv.f <= o.msg_ts
 def event_window_job_from_lines(spark: SparkSession, data_dir: str, delay_ms: int = 2000,
                                 size_ms: int = 5000) -> DataFrame:
     """Raw tick lines to fired per-word event-time windows with a 2 s delay:
-    parse, stamp, drop late records, sum per window."""
+    parse, stamp, drop late records, sum per window.
+
+    Records without a calendar date take no part; one of them, far ahead, would
+    make every later record late."""
     recs = distinct_records(topic_records(_records(spark, data_dir), "ticks"))
     good, _ = parse_ticks(recs)
+    good = good.where(has_calendar_date("ts_ms"))
     stamped = wm.assign_watermark(good, "msg_ts", "ts_ms", delay_ms,
                                   tiebreak=["topic_partition", "msg_offset"])
     marked = wm.mark_late(stamped, "ts_ms", size_ms)

@@ -57,7 +57,7 @@ def start_snapshot_enrichment(orders: DataFrame, dimension: DataFrame, as_of: st
                               snap_path, 0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snap = enrich.checked_broadcast(tables.read_latest(spark, snap_path, SNAPSHOT_SCHEMA))
+        snap = tables.read_latest(spark, snap_path, SNAPSHOT_SCHEMA)
         joined = batch.join(snap, batch["category_id"] == snap["_dk"], "left").select(
             *batch.columns, F.coalesce(F.col("_dname"), F.lit(enrich.MISSING)).alias("category_name"))
         out = joined.withColumn("out_line", enrich.join_text(

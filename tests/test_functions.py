@@ -48,3 +48,11 @@ def test_full_unicode_upper(spark):
     values = ["straße", "ﬁne", "ǆ", "日本", "\tmixed Case\x0b"]
     got = [r[0] for r in _one_col(spark, values).select(upper_full("v")).collect()]
     assert got == [v.upper() for v in values]
+
+
+def test_numbers_reject_line_breaks_and_far_times_have_no_date(spark):
+    texts = spark.createDataFrame([("42",), (" 42 ",), ("42\r",), ("42\n",), ("42 \n",)], "v string")
+    for check in (parse_int("v").isNotNull(), is_money_amount("v"), parse_decimal_number("v").isNotNull()):
+        assert [bool(r[0]) for r in texts.select(check).collect()] == [True, True, False, False, False]
+    times = spark.createDataFrame([(0,), (1_772_323_200_000_000_000,), (-1,), (None,)], "ms long")
+    assert [str(r[0]) for r in times.select(utc_date_of_ms("ms")).collect()] == ["1970-01-01", "None", "1969-12-31", "None"]

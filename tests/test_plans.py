@@ -11,7 +11,7 @@ from riverbed.__main__ import available_jobs
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow", "MapInArrow")
 # Jobs whose per-task work is deliberately a pandas function over Arrow batches.
-USES_PANDAS = {"approx_heavy_hitters"}
+USES_PANDAS = set()
 AGGREGATED = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "TakeOrderedAndProject",
               "GlobalLimit", "LocalLimit")
 
