@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 _KNOWN_WORDS = 500_000
+_AT_ONCE = 10_000  # words
+_TEXTS = 1_000     # texts that are encoded together
 
 
 class WordEncoder:
@@ -39,7 +41,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """One list of ids per text, each closed by ``end_id``; a null counts as empty."""
@@ -49,11 +51,14 @@ class WordEncoder:
             self.known.clear()
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for k in range(0, len(new), _AT_ONCE):
+            some = new[k:k + _AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("i", found.ids).tobytes()
         ids = [self.known[w] for w in distinct]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first = np.cumsum(length) - length
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(length.sum()))
+        flat = np.frombuffer(b"".join(ids), np.int32)
 
         index = words.indices.to_numpy()
         per_word = length[index]
@@ -86,9 +91,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            tokens = encoder.encode(batch.column(1), end_id)
-            yield pa.record_batch([batch.column(0), pc.list_value_length(tokens), tokens],
-                                  ["doc_id", "n_tokens", "tokens"])
+            for start in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(start, _TEXTS)
+                tokens = encoder.encode(part.column(1), end_id)
+                yield pa.record_batch([part.column(0), pc.list_value_length(tokens), tokens],
+                                      ["doc_id", "n_tokens", "tokens"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
