@@ -9,6 +9,8 @@ minima and maxima let a reader fetch a few documents, or lengths without tokens.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -28,20 +30,41 @@ PAGE_BYTES = 256 << 10
 _KNOWN_WORDS = 500_000
 _AT_ONCE = 10_000  # words
 _TEXTS = 1_000     # texts that are encoded together
+_STOPS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of its own
+_PLAIN = re.compile(f"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*[{re.escape(_STOPS)}]*")
 
 
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Only for tokenizers that always split at white space and drop it: the ids
-    of a text are then those of its words, one after the other.
+    Only for tokenizers that always split at white space and drop it, that part
+    punctuation from the letters before it, and whose normaliser treats each
+    Latin letter by itself: the ids of a text are then those of its words, one
+    after the other, and plain words can go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        read = lambda sign: "".join(part for part, _ in parts.pre_tokenize_str(normal.normalize_str(sign) if normal else sign))
+        self.letters = {ord(c): read(c) for c in map(chr, range(256)) if _PLAIN.fullmatch(c)} if parts else {}
+
+    def _encode_plain(self, word: str) -> bytes:
+        """Ids of a word of Latin letters with or without punctuation after it."""
+        stem = word.rstrip(_STOPS)
+        if stem and stem != word:
+            return self._known_plain(stem) + self._known_plain(word[len(stem):])
+        return array("i", [token.id for token in self.model.tokenize(word.translate(self.letters))]).tobytes()
+
+    def _known_plain(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            found = self.known[word] = self._encode_plain(word)
+        return found
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """One list of ids per text, each closed by ``end_id``; a null counts as empty."""
@@ -50,9 +73,15 @@ class WordEncoder:
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
         distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        for k in range(0, len(new), _AT_ONCE):
-            some = new[k:k + _AT_ONCE]
+        other = []
+        for word in distinct:
+            if word not in self.known:
+                if self.letters and _PLAIN.fullmatch(word):
+                    self.known[word] = self._encode_plain(word)
+                else:
+                    other.append(word)
+        for k in range(0, len(other), _AT_ONCE):
+            some = other[k:k + _AT_ONCE]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[word] = array("i", found.ids).tobytes()
         ids = [self.known[w] for w in distinct]
@@ -122,11 +151,14 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, ``ids_crc32`` is the
     unsigned checksum of its ids as little-endian 32-bit integers.
     """
-    rows = spark.read.parquet(path)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    rows = rows.select("doc_id", "tokens", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    rows = rows.mapInArrow(_checksums, f"doc_id {id_type}, n_tokens long, ids_crc32 long, file string, row long")
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min(F.struct("doc_id")).alias("least"))
+    stored = spark.read.parquet(path)
+    id_type = stored.schema["doc_id"].dataType.simpleString()
+    file = F.col("_metadata.file_name").alias("file")
+    # The sums per file come from the lengths alone, without reading tokens.
+    files = stored.select("doc_id", "n_tokens", file).groupBy("file").agg(
+        F.sum("n_tokens").alias("total"), F.min(F.struct("doc_id")).alias("least"))
+    rows = stored.select("doc_id", "tokens", file, F.col("_metadata.row_index").alias("row")).mapInArrow(
+        _checksums, f"doc_id {id_type}, n_tokens long, ids_crc32 long, file string, row long")
     earlier = Window.orderBy("least", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
