@@ -25,7 +25,7 @@ Frames:
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,13 +105,17 @@ class QuantileBucketing:
     splits: tuple[float, ...]
     split_ties: bool = False
     seed: int = 7
+    low: int = 0
+    steps: int = 1024
 
     def without_tie_splitting(self) -> "QuantileBucketing":
-        return QuantileBucketing(self.splits, False, self.seed)
+        return replace(self, split_ties=False)
 
     def value(self, ordinal: str) -> Column:
-        base = F.col(ordinal).cast("double")
-        return base + F.rand(self.seed) * F.lit(0.999) if self.split_ties else base
+        """The ordering value above ``low``, with a fraction of ``steps`` parts
+        that a double holds exactly, so it never rounds up to the next value."""
+        base = (F.col(ordinal) - F.lit(self.low)).cast("double")
+        return base + F.floor(F.rand(self.seed) * self.steps) / self.steps if self.split_ties else base
 
     def bucket(self, ordinal: str, work: DataFrame) -> DataFrame:
         """Add ``_bkt``: the index of the range holding the row's value (a
@@ -136,8 +140,15 @@ def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
     ``buckets - 1`` numbers, reach the driver.
     """
     buckets = buckets or default_bucket_count(df)
-    shape = QuantileBucketing((), split_ties)
-    values = df.select(ordinal(df, order).alias("_o")).select(shape.value("_o").alias("_bv"))
+    ordinals = df.select(ordinal(df, order).alias("_o"))
+    shape = QuantileBucketing(())
+    if split_ties:
+        least, most = ordinals.agg(F.min("_o"), F.max("_o")).first()
+        spare = 52 - (0 if least is None else (most - least).bit_length())
+        split_ties = spare > 0  # else doubles have no room for a fraction
+        if split_ties:
+            shape = QuantileBucketing((), True, low=least or 0, steps=1 << min(spare, 20))
+    values = ordinals.select(shape.value("_o").alias("_bv"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = values.approxQuantile("_bv", probs, min(0.01, 0.25 / buckets)) if probs else []
     inner = {b for b in bounds if b is not None}
@@ -146,7 +157,7 @@ def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
         # that range with boundaries at v and v + 1 keeps the split rows in
         # buckets of their own, apart from any other ordering value.
         inner |= {float(math.floor(b)) for b in inner} | {float(math.floor(b)) + 1.0 for b in inner}
-    return QuantileBucketing(tuple(sorted(inner)), split_ties)
+    return replace(shape, splits=tuple(sorted(inner)))
 
 
 def _row_order_is_reproducible(df: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import split_fields, split_tokens
-from riverbed.operators.scan import running_row_number
+from riverbed.operators.scan import Running, plan_bucketing, running_aggregates
 
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
@@ -36,9 +36,8 @@ def count_words(tokens: DataFrame, token: str = "word", out: str = "cnt") -> Dat
     return tokens.groupBy(token).agg(F.count(F.lit(1)).alias(out))
 
 
-# Token positions are packed under the line order: (line, pos) becomes
-# line * 2^24 + pos, so lines may hold up to 16,777,216 tokens.
-POS_BITS = 24
+# Copies of one token are numbered in blocks of this many.
+COPY_BLOCK = 1 << 16
 
 
 def word_count_changelog(tokens: DataFrame, order: str = "line_id", pos: str = "pos",
@@ -46,15 +45,17 @@ def word_count_changelog(tokens: DataFrame, order: str = "line_id", pos: str = "
     """For each token occurrence, how many occurrences of the same word came at or
     before it in (order, pos) order: the update stream of a running word count.
 
-    (order, pos) is packed into one long, so the only remaining ties are
-    redelivered copies of a line, which are interchangeable; the scan may
-    then spread even a heavily redelivered line over several tasks.  A line
-    with more tokens than the packing allows fails the job instead of
-    numbering wrongly.
+    Redelivered copies of a line are interchangeable: equal rows are counted
+    first, the counts are summed up in order, and each row is then expanded
+    into its copies again.  So a heavily redelivered line is one row per token
+    for the scan, however many copies there are.
     """
-    limit = 1 << POS_BITS
-    packed = F.when(F.col(pos) < F.lit(limit),
-                    F.col(order).cast("long") * F.lit(limit) + F.col(pos).cast("long")).otherwise(
-        F.raise_error(F.lit(f"a line holds more than {limit} tokens")).cast("long"))
-    numbered = running_row_number(tokens.withColumn("_packed", packed), [token], "_packed", name=out)
-    return numbered.drop("_packed")
+    bucketing = plan_bucketing(tokens, order)
+    counted = tokens.groupBy(*tokens.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    summed = running_aggregates(counted, [token], order, [Running("_upto", "sum", F.col("_copies"))],
+                                tiebreak=[pos], bucketing=bucketing)
+    blocked = summed.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPY_BLOCK))))
+    within = F.sequence(F.lit(1), F.least(F.col("_copies") - F.col("_first"), F.lit(COPY_BLOCK)))
+    numbered = blocked.withColumn("_copy", F.explode(within))
+    return numbered.select(*tokens.columns, (
+        F.col("_upto") - F.col("_copies") + F.col("_first") + F.col("_copy")).alias(out))

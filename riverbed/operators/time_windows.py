@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.scan import Bucketing, Running, plan_bucketing, running_aggregates
-from riverbed.session import checkpoint_root
 
 
 def _seconds(n: float) -> str:
@@ -74,11 +73,6 @@ def sessions(df: DataFrame, time_col: str, gap_s: float, keys: list[str] | None
                                [Running("_prev", "max", t, frame="before")], bucketing=bucketing)
     is_start = F.col("_prev").isNull() | ((t - F.col("_prev")) > F.lit(gap_us))
     step1 = step1.withColumn("_start", F.when(is_start, t))
-    # The second scan reads the first one twice (summary and scan side);
-    # materialise it once in the shared checkpoint folder instead of
-    # recomputing both passes of the first scan.
-    checkpoint_root(df.sparkSession)
-    step1 = step1.checkpoint(eager=False)
     step2 = running_aggregates(step1, keys, time_col,
                                [Running("_sess", "max", F.col("_start"), frame="upto")],
                                bucketing=bucketing)

@@ -139,7 +139,7 @@ SLIDING_KEYED_SQL = _SLIDE_SQL.format(keys="word,", where="AND word IS NOT NULL"
 
 def session_global(spark: SparkSession, data_dir: str, gap_s: float = 5) -> DataFrame:
     """Sum of cnt per burst of arrivals separated by more than 5 s of silence."""
-    return tw.sessions(_counted(spark, data_dir), "arrival_ts", gap_s,
+    return tw.sessions(_counted(spark, data_dir).select("arrival_ts", "cnt"), "arrival_ts", gap_s,
                        aggs=[F.count(F.lit(1)).alias("rows"),
                              F.sum(F.col("cnt").cast("long")).alias("total")])
 
@@ -161,7 +161,7 @@ SESSION_GLOBAL_SQL = _SESSION_SQL.format(keys="", part="NULL", where="", gap=5_0
 
 def session_keyed(spark: SparkSession, data_dir: str, gap_s: float = 10) -> DataFrame:
     """Sum of cnt per word per burst, closed by more than 10 s without the word."""
-    return tw.sessions(_keyed(spark, data_dir), "arrival_ts", gap_s, keys=["word"],
+    return tw.sessions(_keyed(spark, data_dir).select("word", "arrival_ts", "cnt"), "arrival_ts", gap_s, keys=["word"],
                        aggs=[F.count(F.lit(1)).alias("rows"),
                              F.sum(F.col("cnt").cast("long")).alias("total")])
 

@@ -127,9 +127,13 @@ def _delete_batch(spark, url: str, table: str, batch_id: int, props: dict[str, s
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         meta = conn.getMetaData()
-        found = meta.getTables(None, None, table.upper(), None)
-        exists = found.next()
-        found.close()
+        # Databases store unquoted names in upper, lower or given case.
+        name = table.split(".")[-1].strip('"`')
+        exists = False
+        for stored_name in {name, name.upper(), name.lower()}:
+            found = meta.getTables(None, None, stored_name, None)
+            exists = found.next() or exists
+            found.close()
         if exists:
             # Spark creates the column with a quoted, case-preserved name.
             q = meta.getIdentifierQuoteString().strip() or '"'

@@ -33,6 +33,7 @@ def test_partition_by_key_colocates_words(spark, sf):
 
 def test_partition_by_composite_key(spark, sf):
     out = sales_jobs.partition_by_composite_key(spark, sf, n=8).collect()
+    assert len(out) == duck(sf).execute("select count(*) from regional_sales").fetchall()[0][0]
     placed = {}
     for r in out:
         assert placed.setdefault((r.province, r.city), r.partition_id) == r.partition_id
@@ -57,13 +58,14 @@ def test_random_placement_is_stable(spark, sf):
 
 
 def test_rescale_merges_whole_partitions(spark, sf):
+    from riverbed.operators import partitioning
     from riverbed.sources.tables import read_table
     ticks = read_table(spark, sf, "word_ticks").repartition(6)
-    tagged = ticks.withColumn("src", F.spark_partition_id()).coalesce(2).withColumn(
-        "dst", F.spark_partition_id()).collect()
+    tagged = partitioning.rescale(ticks.withColumn("src", F.spark_partition_id()), 2).collect()
+    assert len(tagged) == ticks.count() and {r.src for r in tagged} == set(range(6))
     owner = {}
     for r in tagged:
-        assert owner.setdefault(r.src, r.dst) == r.dst
+        assert owner.setdefault(r.src, r.partition_id) == r.partition_id
     out = tick_jobs.partition_rescale(spark, sf, n=2).collect()
     assert {r.partition_id for r in out} <= {0, 1}
 

@@ -60,6 +60,15 @@ def test_jdbc_batches_never_duplicate(spark, src, scratch_dir):
         sorted(r.order_id for r in rows.collect())
 
 
+def test_replay_finds_a_table_with_a_lower_case_name(spark, scratch_dir):
+    url = DERBY_URL.format("l" + os.path.basename(scratch_dir).replace("-", "_"))
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.range(5).withColumnRenamed("id", "order_id")
+    for _ in range(2):
+        write_jdbc_batch(rows, url, '"order_low"', batch_id=0, properties=props)
+    assert spark.read.jdbc(url, '"order_low"', properties=props).count() == 5
+
+
 def test_relational_stream_sink(spark, src, scratch_dir):
     url = DERBY_URL.format("s" + os.path.basename(scratch_dir).replace("-", "_"))
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

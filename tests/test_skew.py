@@ -74,3 +74,31 @@ def test_watermark_exact_with_hot_copies(spark):
     for seq, _, _, _ in rows:
         expected[(seq, best[seq])] += 1
     assert got == expected
+
+
+def test_watermark_exact_when_ordered_by_timestamps(spark):
+    from riverbed.operators import watermarks as wm
+
+    # Made-up arrivals one microsecond apart, where a double has little room for fractions.
+    start = 1_772_323_200_000_000
+    rows = [(start + i, (i * 7919) % 5000) for i in range(2000)] + [(start + 700, 1)] * 500
+    df = spark.createDataFrame(rows, "us long, ts_ms long").select(F.timestamp_micros("us").alias("at"), "us", "ts_ms")
+    got = Counter((r.us, r.watermark_ms) for r in wm.assign_watermark(df, "at", "ts_ms").collect())
+    best, running = {}, None
+    for us, ts_ms in sorted(rows):
+        best.setdefault(us, running)
+        running = ts_ms if running is None else max(running, ts_ms)
+    assert got == Counter((us, best[us]) for us, _ in rows)
+
+
+def test_changelog_numbers_every_copy_of_a_redelivered_line(spark):
+    from riverbed.operators import text
+
+    # Made-up lines: one is delivered more often than a block of copies holds.
+    tokens = spark.range(70_000).select(F.lit(1 << 40).alias("line_id"), F.lit(3).alias("pos"), F.lit("w").alias("word"))
+    ends = spark.createDataFrame([(5, 1 << 25, "w"), ((1 << 40) + 1, 0, "w"), (6, 0, None)], "line_id long, pos int, word string")
+    log = text.word_count_changelog(tokens.unionByName(ends))
+    assert log.where("word is null").select("n").first()[0] == 1
+    seen = {r.line_id: (r.least, r.most, r.times) for r in log.where("word = 'w'").groupBy("line_id").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.countDistinct("n").alias("times")).collect()}
+    assert seen == {5: (1, 1, 1), 1 << 40: (2, 70_001, 70_000), (1 << 40) + 1: (70_002, 70_002, 1)}
