@@ -15,7 +15,6 @@ rest is verified on the shingle sets themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import components
+from riverbed.llm.linking import centres, confirmed_pairs, links_left, set_digest
 from riverbed.llm.shingles import U64, mix, shingle_set, text_bytes
 from riverbed.llm.storage import stored
 
 # Sets link when 100 * intersection >= 75 * union: sizes then differ by a
 # factor of 3/4 at most, and at most a seventh of both sizes' sum differs.
-SHARE = 75
+SHARE, WIDTH = 75, 5
 _BAND = 4
-_BLOCK = 2048
-
-
-def set_digest(shingles: np.ndarray) -> int:
-    """A 64-bit name of a shingle set; equal sets have equal names."""
-    both = np.array([np.bitwise_xor.reduce(shingles), np.add.reduce(shingles)], U64)
-    return int(mix(mix(both[:1]) + both[1:]).view(np.int64)[0])
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
@@ -121,67 +114,26 @@ def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:
-    """Split a stream that is sorted by ``columns`` into tables of whole groups."""
-    tail = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([tail, table]) if tail is not None else table
-        last = np.ones(len(table), bool)
-        for c in columns:
-            values = table[c].to_numpy()
-            last &= values == values[-1]
-        cut = int(np.flatnonzero(~last)[-1]) + 1 if not last.all() else 0
-        if cut:
-            yield table.slice(0, cut)
-        tail = table.slice(cut)
-    if tail is not None:
-        yield tail
-
-
-def _compare_groups(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of a key group, not linked so far, whose sketches allow a link.
-
-    With ``closest``, only the closest pair of any two components in the group.
-    """
-    by = ["key", "low", "high"]
-    for table in _groups(batches, by):
-        found = []
-        names = np.stack([table[c].to_numpy() for c in by])
-        starts = np.flatnonzero(np.r_[True, (names[:, 1:] != names[:, :-1]).any(0)])
-        for start, end in zip(starts, np.r_[starts[1:], len(table)]):
-            pairs = _compare_group(table.slice(start, end - start), bool(names[1, start] != names[2, start]))
-            if closest and len(pairs):
-                pairs = pairs[np.lexsort((pairs[:, 4], pairs[:, 3], pairs[:, 2]))]
-                pairs = pairs[np.r_[True, (pairs[1:, 2:4] != pairs[:-1, 2:4]).any(1)]]
-            found.append(pairs[:, :2])
-        pairs = np.concatenate(found)
-        yield pa.record_batch([pa.array(pairs.min(1)), pa.array(pairs.max(1))], ["a", "b"])
-
-
-def _compare_group(group: pa.Table, crossing: bool) -> np.ndarray:
-    """Rows of (digest, digest, lesser root, greater root, distance); ``crossing`` compares two blocks only."""
+def _near_members(group: pa.Table, crossing: bool) -> np.ndarray:
+    """Which members have a sketch in another component that allows a link."""
     size = group["size"].to_numpy()
     order = np.argsort(size, kind="stable")
-    size, root, digest, block = size[order], *(group[c].to_numpy()[order] for c in ("root", "digest", "block"))
+    size, root, block = size[order], *(group[c].to_numpy()[order] for c in ("root", "block"))
     sketches = group["sketch"].to_pylist()
     lengths = np.array([len(sketches[k]) // 8 for k in order])
     # Sizes rise, so the partners of a row have sketches of its own length or the double one.
     width = {w: _folded_rows(sketches, order, lengths, w) for w in np.unique(lengths)}
-    found = [np.zeros((0, 5), np.int64)]
+    near = np.zeros(len(order), bool)
     for k in range(len(order) - 1):
         other = np.arange(k + 1, int(np.searchsorted(size, size[k] * 4 // 3, "right")))
         other = other[(root[other] != root[k]) & ((block[other] != block[k]) | (not crossing))]
         if len(other):
             base, rows = width[lengths[k]]
-            apart = np.bitwise_count(rows[other - base] ^ rows[k - base]).sum(1).astype(np.int64)
-            near = apart <= (size[other] + size[k]) // 7
-            other, apart = other[near], apart[near]
-            found.append(np.column_stack([np.full(len(other), digest[k]), digest[other], np.minimum(root[other], root[k]),
-                                          np.maximum(root[other], root[k]), apart]))
-    return np.concatenate(found)
+            apart = np.bitwise_count(rows[other - base] ^ rows[k - base]).sum(1)
+            other = other[apart <= (size[other] + size[k]) // 7]
+            near[order[other]] = True
+            near[order[k]] |= len(other) > 0
+    return near
 
 
 def _folded_rows(sketches: list[bytes], order: np.ndarray, lengths: np.ndarray, words: int) -> tuple[int, np.ndarray]:
@@ -190,40 +142,6 @@ def _folded_rows(sketches: list[bytes], order: np.ndarray, lengths: np.ndarray,
     return int(rows[0]), np.stack([_folded(np.frombuffer(sketches[order[k]], U64), words) for k in rows])
 
 
-def _named_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s for s in map(shingle_set, text_bytes(batch.column(0))) if len(s)]
-        yield pa.record_batch([pa.array([set_digest(s) for s in sets], pa.int64()),
-                               pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "shingles"])
-
-
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets link; only texts that occur in a pair are read again."""
-    pairs = stored(pairs.distinct(), "pairs")
-    named = pairs.select(F.col("a").alias("digest")).unionByName(pairs.select(F.col("b").alias("digest"))).distinct()
-    wanted = classes.join(named, "digest").select(F.col("id").alias("wanted")).distinct()
-    texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    sets = stored(texts.mapInArrow(_named_sets, "digest long, shingles array<long>").dropDuplicates(["digest"]), "sets")
-    both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= SHARE * (F.size("x") + F.size("y") - common)).select("a", "b")
-
-
-def _unlinked_groups(shared: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
-    """Key groups that span several components, with sketches, sorted by blocks of bounded size."""
-    rest = shared.where("members > 2").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    rest = rest.select("key", "digest", "members", F.coalesce("root", "digest").alias("root"))
-    mixed = rest.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
-    rest = rest.join(mixed.select("key"), "key", "left_semi").join(classes.select("digest", "size", "sketch"), "digest")
-    blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
-    rest = rest.withColumn("block", F.pmod(F.xxhash64("digest"), blocks).cast("int"))
-    rest = rest.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rest = rest.select("key", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-                       "block", "digest", "size", "root", "sketch")
-    return rest.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-
-
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, the size of its shingle set and its class.
 
@@ -235,8 +153,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     without an id is returned with the smallest id of its class, if any has one.
 
     Copies are joined by the digest of their set before pairs are sought.  Each
-    group of texts sharing a key is first compared along a star and a chain;
-    what these leave unlinked is compared in blocks of bounded size, by sketch.
+    group of texts sharing a key is first compared with one centre; what this
+    leaves unlinked is compared in tasks of bounded size.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -247,27 +165,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keys = docs.select("text").mapInArrow(_emit_keys, "key long, digest long, size int")
     by_size = Window.partitionBy("key").orderBy("size")
     shared = keys.withColumns({"before": F.lag("size").over(by_size), "after": F.lead("size").over(by_size)})
-    shared = shared.where("4 * before >= 3 * size or 4 * size >= 3 * after").select("key", "digest", "size").distinct()
-    group = Window.partitionBy("key")
-    shared = stored(shared.withColumns({
-        "members": F.count("*").over(group), "least": F.min(F.struct("digest", "size")).over(group),
-        "next": F.lead(F.struct("digest", "size")).over(group.orderBy("size", "digest"))}).where("members > 1"), "shared")
-
-    tries = [shared.select(F.col("digest").alias("a"), F.col("size").alias("size_a"), F.col(f"{c}.digest").alias("b"),
-                           F.col(f"{c}.size").alias("size_b")) for c in ("least", "next")]
-    tries = tries[0].unionByName(tries[1]).where("a <> b and 4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
-    tries = tries.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    shared = shared.where("4 * before >= 3 * size or 4 * size >= 3 * after").select("key", "digest").distinct()
+    shared = stored(shared, "shared")
+
     side = lambda c, k: classes.select(F.col("digest").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(k))
-    tries = tries.join(side("a", "left"), "a").join(side("b", "right"), "b")
+    tries = shared.join(centres(shared), "key").where("digest <> centre").select(
+        F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")).distinct()
+    tries = tries.join(side("a", "left"), "a").join(side("b", "right"), "b").where("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
     near = tries.select("a", "b", "size_a", "size_b", "left", "right").mapInArrow(_filter_pairs, "a long, b long")
-    links = stored(_verified(near, classes, docs), "links")
-    roots = components(links)
-
-    # The closest pairs join what belongs together; then every pair left is looked at.
-    for closest in (True, False):
-        compare = partial(_compare_groups, closest=closest)
-        pairs = _unlinked_groups(shared, components(links), classes).mapInArrow(compare, "a long, b long")
-        links = stored(links.unionByName(_verified(pairs, classes, docs)), "links")
+    links = stored(confirmed_pairs(near, classes, docs, SHARE, WIDTH), "links")
+    links = links.unionByName(links_left(shared, components(links), classes, docs, _near_members, SHARE, WIDTH))
 
     roots = components(links).withColumnRenamed("node", "digest")
     least = classes.join(roots, "digest").groupBy("root").agg(F.min("id").alias("first_id"))
@@ -289,5 +196,5 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Rows that share an id count as one document; rows without an id stay.
     """
     classes = near_duplicate_classes(docs, id_col, text_col)
-    extra = classes.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("extra_id")).distinct()
-    return docs.join(extra, F.col(id_col) == F.col("extra_id"), "left_anti")
+    extra = classes.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return docs.join(extra, id_col, "left_anti").select(*docs.columns)

@@ -48,23 +48,23 @@ class _Powers:
         return cls.up, cls.down
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """One hash per word of a UTF-8 text given as bytes.
+def word_hashes(data: np.ndarray, gap: np.ndarray = _SPACE) -> np.ndarray:
+    """One hash per word of a UTF-8 text given as bytes; ``gap`` tells which bytes lie between words.
 
-    Long texts are hashed in segments cut at white space, so working memory
-    does not grow with the text.
+    Long texts are hashed in segments cut at gaps, so working memory does not
+    grow with the text.
     """
     out, start, n = [], 0, len(data)
     while start < n:
         end = min(start + _SEGMENT, n)
         while end < n:
-            cut = np.flatnonzero(_SPACE[data[end:end + 4096]])
+            cut = np.flatnonzero(gap[data[end:end + 4096]])
             if len(cut):
                 end += int(cut[0])
                 break
             end = min(end + 4096, n)
         part = data[start:end]
-        space = _SPACE[part]
+        space = gap[part]
         edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).view(np.int8)))
         first, last = edge[::2], edge[1::2]
         up, down = _Powers.get(len(part))
