@@ -1,8 +1,8 @@
 """Ranked search for words, with bounds that spare most texts an exact score.
 
-The index keeps each text's term counts, and a sketch: terms are hashed to slots,
-and a slot holds the largest count that fell there.  A query's terms looked up in
-the sketch give a score that the text cannot exceed.  Texts are scored exactly in
+The index keeps each text's term counts.  A search folds them into sketches: terms
+are hashed to slots, and a slot holds the largest count that fell there.  A query's
+terms looked up in a sketch give a score that the text cannot exceed.  Texts are scored exactly in
 the order of falling bounds until the next bound is below the k-th best score.
 
 Scores are integers, so every machine and every order of work gives the same ones.
@@ -39,11 +39,11 @@ def term_counts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(word_hashes(data, _GAP), return_counts=True)
 
 
-def max_sketch(terms: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The largest count of each slot; 255 stands for any larger one."""
-    sketch = np.zeros(SLOTS, np.uint8)
-    np.maximum.at(sketch, (terms % U64(SLOTS)).astype(np.int64), np.minimum(times, 255).astype(np.uint8))
-    return sketch
+def max_sketches(terms: np.ndarray, times: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One row per text: the largest count of each slot."""
+    sketches = np.zeros(len(lengths) * SLOTS, np.int64)
+    np.maximum.at(sketches, np.repeat(np.arange(len(lengths)) * SLOTS, lengths) + (terms % U64(SLOTS)).astype(np.int64), times)
+    return sketches.reshape(-1, SLOTS)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,18 +53,17 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [term_counts(data) for data in text_bytes(part.column(1))]
             yield pa.record_batch([
                 part.column(0), pa.array([int(times.sum()) for _, times in found], pa.int64()),
-                pa.array([max_sketch(*f).tobytes() for f in found], pa.binary()),
                 pa.array([terms.view(np.int64) for terms, _ in found], pa.list_(pa.int64())),
-                pa.array([times for _, times in found], pa.list_(pa.int64()))], ["id", "n", "sketch", "terms", "times"])
+                pa.array([times for _, times in found], pa.list_(pa.int64()))], ["id", "n", "terms", "times"])
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n, sketch, terms, times)`` per row: its terms with repeats, the sketch, and its distinct terms.
+    """``(id, n, terms, times)`` per row: its terms with repeats, and its distinct terms.
 
     The index doesn't depend on any query, and rows can be added to it.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(_index, "id long, n long, sketch binary, terms array<long>, times array<long>"), "term-index")
+    return stored(rows.mapInArrow(_index, "id long, n long, terms array<long>, times array<long>"), "term-index")
 
 
 @dataclass
@@ -116,14 +115,17 @@ def _best(batches: Iterator[pa.RecordBatch], queries: Queries, texts: int, all_t
         # In Python's integers, as the product can exceed 64 bits.
         m = np.array([50 + 50 * n * texts // all_terms for n in batch.column("n").to_pylist()], np.int64)
         terms, times = (batch.column(c).flatten().to_numpy() for c in ("terms", "times"))
-        until = np.cumsum(batch.column("terms").value_lengths().to_numpy())
+        lengths = batch.column("terms").value_lengths().to_numpy()
+        until = np.cumsum(lengths)
         bounds = np.empty((len(ids), len(queries.numbers)))
-        sketches = batch.column("sketch").to_pylist()
-        for first in range(0, len(ids), 200):
-            most = np.frombuffer(b"".join(sketches[first:first + 200]), np.uint8).reshape(-1, SLOTS)[:, slots].astype(float)
+        for first in range(0, len(ids), 100):
+            rows = slice(first, min(first + 100, len(ids)))
+            own = slice(until[first] - lengths[first], until[rows.stop - 1])
+            most = max_sketches(terms[own].view(U64), times[own], lengths[rows])
             # Rounding may take a little off a bound, hence the 1.
-            impact = np.where(most < 255, 1e9 * most / (1000 * most + 20 * m[first:first + 200, None]), 1e6)
-            bounds[first:first + 200] = np.add.reduceat(impact * queries.weights, queries.starts, axis=1) + 1
+            impact = (1e9 * most / (1000 * most + 20 * m[rows, None]))[:, slots]
+            impact *= queries.weights
+            bounds[rows] = np.add.reduceat(impact, queries.starts, axis=1) + 1
 
         for q, heap in enumerate(best):
             wanted, weights = (x[queries.starts[q]:ends[q]] for x in (queries.terms, queries.weights))
