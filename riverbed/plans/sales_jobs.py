@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators import partitioning, records, rolling
+from riverbed.operators.folds import Aggregate, aggregate_by_key, rolling_fold
 from riverbed.operators.scan import plan_bucketing
 from riverbed.sources.tables import read_table
 
@@ -32,6 +33,64 @@ FROM regional_sales WHERE amount IS NOT NULL
 """
 
 
+def amount_alone(sale) -> tuple[int, int, int]:
+    """Lowest and highest amount and the largest rise of a single sale."""
+    return sale.amount, sale.amount, 0
+
+
+def join_rises(x: tuple, y: tuple) -> tuple[int, int, int]:
+    """The same for two neighbouring stretches of sales, ``x`` the earlier."""
+    return min(x[0], y[0]), max(x[1], y[1]), max(x[2], y[2], y[1] - x[0])
+
+
+def rolling_reduce_custom_fold(spark: SparkSession, data_dir: str, single=amount_alone, merge=join_rises,
+                               state: str = "low BIGINT, high BIGINT, rise BIGINT") -> DataFrame:
+    """Running fold per province with the given functions; by default the
+    largest rise from an earlier to a later amount."""
+    sales = _with_amount(spark, data_dir).select("sale_id", "province", "amount")
+    return rolling_fold(sales, ["province"], "sale_id", single, merge, state).drop("amount")
+
+
+ROLLING_REDUCE_CUSTOM_FOLD_SQL = """
+WITH m AS (SELECT sale_id, province, amount, row_number() OVER (ORDER BY sale_id) AS n FROM regional_sales WHERE amount IS NOT NULL),
+l AS (SELECT *, min(amount) OVER (PARTITION BY province ORDER BY n) AS low, max(amount) OVER (PARTITION BY province ORDER BY n) AS high FROM m)
+SELECT sale_id, province, low::BIGINT AS low, high::BIGINT AS high,
+       max(amount - low::BIGINT) OVER (PARTITION BY province ORDER BY n)::BIGINT AS rise FROM l
+"""
+
+
+class DigitSpread(Aggregate):
+    """Refunds, and how many other amounts have one digit, two digits and so on up to ten."""
+
+    state = output = "refunds BIGINT, by_digits ARRAY<BIGINT>"
+
+    def empty(self):
+        return 0, [0] * 10
+
+    def add(self, state, sale):
+        refunds, by_digits = state
+        if sale.amount < 0:
+            return refunds + 1, by_digits
+        by_digits[len(str(sale.amount)) - 1] += 1
+        return state
+
+    def merge(self, one, other):
+        return one[0] + other[0], [a + b for a, b in zip(one[1], other[1])]
+
+
+def province_user_aggregate(spark: SparkSession, data_dir: str, agg: Aggregate | None = None) -> DataFrame:
+    """Each province's sales under the given aggregate; by default the spread
+    of amounts by number of digits."""
+    return aggregate_by_key(_with_amount(spark, data_dir).select("province", "amount"), ["province"], agg or DigitSpread())
+
+
+PROVINCE_USER_AGGREGATE_SQL = """
+SELECT province, count(*) FILTER (WHERE amount < 0) AS refunds,
+       list_transform(range(1, 11), lambda n: len(list_filter(list(amount), lambda a: a >= 0 AND len(a::VARCHAR) = n))::BIGINT) AS by_digits
+FROM regional_sales WHERE amount IS NOT NULL GROUP BY province
+"""
+
+
 def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running max amount per province; city stays the province's first."""
     sales = _with_amount(spark, data_dir).select("sale_id", "province", "city", "amount")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.text import upper_full
+from riverbed.functions.text import WHITESPACE_CLASS, upper_full
 from riverbed.functions.time import floor_timestamp
 from riverbed.operators import records, text
 from riverbed.operators.sketches import approx_distinct
@@ -255,3 +255,24 @@ def connect_comap(spark: SparkSession, data_dir: str) -> DataFrame:
     right = lines.select(F.lit(2).alias("side"), F.col("line_id").alias("id"),
                          upper_full("line").alias("value"))
     return left.unionByName(right)
+
+
+def error_line_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of ERROR lines, with how much more often such lines hold them than others."""
+    lines = read_table(spark, data_dir, "text_lines").select("line_id", "line").dropDuplicates(["line_id"])
+    lines = lines.select(F.startswith("line", F.lit("ERROR")).alias("error"), "line")
+    errors, others = (lines.where(F.col("error") == is_error).agg(F.count("*")).scalar() for is_error in (True, False))
+    words = lines.select("error", F.explode(F.array_distinct(F.split("line", WHITESPACE_CLASS + "+"))).alias("word")).where("word <> ''")
+    held = words.groupBy("word").agg(F.count_if("error").alias("error_lines"), F.count_if(~F.col("error")).alias("other_lines"))
+    lift = F.try_divide(F.try_divide("error_lines", errors), F.try_divide("other_lines", others))
+    return held.where("error_lines > 0").select("word", "error_lines", "other_lines", lift.alias("lift"))
+
+
+ERROR_LINE_MARKERS_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, line, starts_with(line, 'ERROR') AS error FROM text_lines),
+w AS (SELECT DISTINCT line_id, error, unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+')) AS word FROM l),
+h AS (SELECT word, count(*) FILTER (WHERE error) AS error_lines, count(*) FILTER (WHERE NOT error) AS other_lines FROM w WHERE word <> '' GROUP BY word)
+SELECT word, error_lines, other_lines, CASE WHEN other_lines > 0 THEN (error_lines / (SELECT count(*) FROM l WHERE error))
+       / (other_lines / (SELECT count(*) FROM l WHERE NOT error)) END AS lift
+FROM h WHERE error_lines > 0
+"""

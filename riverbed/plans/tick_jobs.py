@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.time import window_start_ms
@@ -10,6 +10,8 @@ from riverbed.operators import count_windows, partitioning, records, rolling, sk
 from riverbed.operators import time_windows as tw
 from riverbed.operators import watermarks as wm
 from riverbed.operators.iterate import countdown
+from riverbed.operators.scan import Running, running_aggregates
+from riverbed.session import scratch_folder
 from riverbed.sources.tables import read_table
 
 EVENT_WINDOW_MS = 5000
@@ -521,3 +523,43 @@ def live_processing_time_windows(spark: SparkSession, data_dir: str, size_s: flo
     return (tumbling.select(F.lit("tumbling").alias("kind"), "*")
             .unionByName(sliding.select(F.lit("sliding").alias("kind"), "*"))
             .unionByName(session.select(F.lit("session").alias("kind"), "*")))
+
+
+def watermark_delay_choice(spark: SparkSession, data_dir: str,
+                           losses_ppm: tuple[int, ...] = (100_000, 10_000, 1_000, 100, 0)) -> DataFrame:
+    """For each allowed loss in records per million the smallest watermark
+    delay under which 5-second event-time windows drop no more than that.
+
+    A record is dropped under every delay up to its lateness, so the answer
+    lies just above the latest records that may not all be lost.
+    """
+    ticks = _ticks(spark, data_dir).select("seq", "ts_ms").dropDuplicates(["seq"])
+    marked = wm.assign_watermark(ticks, "seq", "ts_ms", 0)
+    lateness = F.col("watermark_ms") - window_start_ms("ts_ms", EVENT_WINDOW_MS) - (EVENT_WINDOW_MS - 1)
+    late = marked.groupBy(F.when(lateness >= 0, lateness).alias("late_ms")).agg(F.count("*").alias("times"))
+    path = scratch_folder(spark, "lateness")
+    late.write.parquet(path)
+    late = spark.read.schema(late.schema).parquet(path)
+    records = late.agg(F.sum("times")).first()[0] or 0
+    latest_first = late.where("late_ms IS NOT NULL").withColumn("earliness", -F.col("late_ms"))
+    lost = running_aggregates(latest_first, [], "earliness", [Running("lost", "sum", F.col("times"))])
+
+    def choice(ppm: int) -> Column:
+        fits = F.col("lost") <= ppm * records // 1_000_000
+        return F.struct(F.lit(ppm).alias("max_loss_ppm"),
+                        F.coalesce(F.max(F.when(~fits, F.col("late_ms"))) + 1, F.lit(0)).alias("delay_ms"),
+                        F.lit(records).cast("long").alias("records"),
+                        F.coalesce(F.max(F.when(fits, F.col("lost"))), F.lit(0)).alias("dropped"))
+
+    return lost.agg(F.array(*map(choice, losses_ppm)).alias("choices")).select(F.inline("choices"))
+
+
+WATERMARK_DELAY_CHOICE_SQL = f"""
+WITH m AS ({_WM_SQL.format(delay=0)}),
+k AS (SELECT watermark_ms - (ts_ms - ((ts_ms % 5000) + 5000) % 5000) - 4999 AS late FROM (SELECT DISTINCT seq, ts_ms, watermark_ms FROM m)),
+p AS (SELECT unnest([100000, 10000, 1000, 100, 0])::INTEGER AS max_loss_ppm),
+d AS (SELECT 0 AS delay_ms UNION SELECT late + 1 FROM k WHERE late >= 0),
+n AS (SELECT delay_ms, (SELECT count(*) FROM k) AS records, (SELECT count(*) FROM k WHERE late >= delay_ms) AS dropped FROM d)
+SELECT max_loss_ppm, min(delay_ms) AS delay_ms, any_value(records) AS records, arg_min(dropped, delay_ms) AS dropped
+FROM p JOIN n ON dropped * 1000000 <= max_loss_ppm * records GROUP BY max_loss_ppm
+"""

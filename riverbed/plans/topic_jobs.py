@@ -224,3 +224,23 @@ WHERE topic = 'ticks' AND NOT EXISTS (
   SELECT 1 FROM ({_TICKS_SQL.format(src='inbound_lines')}) p
   WHERE p.topic_partition = i.topic_partition AND p.msg_offset = i.msg_offset)
 """
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: deliveries, distinct records, the range of offsets,
+    how many of it never came, and records without a value."""
+    record = _records(spark, data_dir).groupBy("topic", "topic_partition", "msg_offset").agg(
+        F.count("*").alias("times"), F.count("value").alias("filled"))
+    count = F.count("*")
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    return record.groupBy("topic", "topic_partition").agg(
+        F.sum("times").alias("deliveries"), count.alias("records"), first.alias("first_offset"), last.alias("last_offset"),
+        (last - first + 1 - count).alias("missing"), F.count_if(F.col("filled") == 0).alias("tombstones"))
+
+
+TOPIC_DELIVERY_AUDIT_SQL = """
+SELECT topic, topic_partition, count(*) AS deliveries, count(DISTINCT msg_offset) AS records, min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset, max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing,
+       count(DISTINCT msg_offset) FILTER (WHERE value IS NULL) AS tombstones
+FROM inbound_lines GROUP BY topic, topic_partition
+"""

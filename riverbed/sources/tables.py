@@ -45,3 +45,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def table_as_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` under ``data_dir``, a file or a folder, read as a stream."""
+    # As a pattern, because a streaming source takes a single file only that way.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)[:-1] + "[t]")
