@@ -25,7 +25,7 @@ SIGNS = 28  # white space and the like, a to z, other letters
 _CODE = np.zeros(256, np.int64)
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
 _CODE[128:] = 27
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€(*]+[^\W\d_]|^[0-9@$!|+€(*]+[^\W_]*[^\W\d_]|[^\W\d_][0-9@$]+$|([^\W\d_])\1\1")
+_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€(*]+[^\W\d_]|^[0-9@$!|+€(*]+[^\W\d_]|[^\W\d_][0-9@$]+$|([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<![^\s\"'(])[\w@$!|+*](?:([ .\-_*])[\w@$!|+])(?:\1[\w@$!|+]){2,}(?![^\s.,;:!?\"')])")
 _OUTER = "\"'.,;:?!()[]{}<>&%#*|-_~`^/\\"
 
@@ -71,13 +71,13 @@ class Restorer:
 
     def decode(self, word: str) -> str:
         """The likeliest path through the lattice of a word's readings."""
-        # By the last two codes: (log probability, letters).
-        best = {(0, 0): (0.0, "")}
+        # By the last two codes: (log probability, letters as a chain from the last one back).
+        best = {(0, 0): (0.0, None)}
         for run in re.finditer(r"(.)\1*", word, re.DOTALL):
             letters, times = LOOKALIKES.get(run[1], run[1]), len(run[0])
             repeats = (times,) if times < 3 else (1, 2)
-            step: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
+            step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, path) in best.items():
                 for letter in letters:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
                     for repeat in repeats:
@@ -86,9 +86,14 @@ class Restorer:
                             total += self.model[x][y][code]
                             x, y = y, code
                         if (x, y) not in step or total > step[x, y][0]:
-                            step[x, y] = total, text + letter * repeat
+                            step[x, y] = total, (letter * repeat, path)
             best = step
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+        path = max(best.items(), key=lambda end: end[1][0] + self.model[end[0][0]][end[0][1]][0])[1][1]
+        letters = []
+        while path:
+            letters.append(path[0])
+            path = path[1]
+        return "".join(reversed(letters))
 
     def spaced_words(self, text: str) -> list[str]:
         """Words written letter by letter, with one sign between the letters."""

@@ -53,6 +53,8 @@ class LeakIndex:
         plain = [(name, plain_text(np.frombuffer(text.encode(), np.uint8))[0]) for name, text in items]
         plain = [(name, text[:-1] if len(text) and text[-1] == 32 else text) for name, text in plain]
         self.items = [(name, text) for name, text in plain if len(text) >= 2 * Q]
+        # Shorter ones have too few q-grams for edits; they are looked for as they are, word by word.
+        self.short = [(name, b" %b " % text.tobytes().strip()) for name, text in plain if 0 < len(text) < 2 * Q and text.tobytes().strip()]
         length = np.array([len(t) for _, t in self.items], np.int64)
         self.edits = np.minimum((length * EDITS).astype(np.int64), (length - Q) // Q)
         self.least = np.maximum(1, length + 1 - Q * (self.edits + 1))
@@ -69,9 +71,12 @@ class LeakIndex:
 
     def find(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of each item in a text, in bytes of the text."""
-        if not self.items:
-            return []
         text, source = plain_text(data)
+        padded = b" %b " % text.tobytes() if self.short else b""
+        brief = [(name, int(source[at]), int(source[at + len(wanted) - 3]) + 1, 0) for name, wanted in self.short
+                 if (at := padded.find(wanted)) >= 0]
+        if not self.items:
+            return brief
         best: dict[int, tuple[int, int, int]] = {}
         for start in range(0, max(1, len(text) - self.overlap), _SEGMENT):
             part = text[start:start + _SEGMENT + self.overlap]
@@ -82,7 +87,7 @@ class LeakIndex:
                 hit = align(wanted, region, int(self.edits[item]))
                 if hit and (item not in best or hit[2] < best[item][2]):
                     best[item] = start + low + hit[0], start + low + hit[1], hit[2]
-        return [(self.items[k][0], int(source[a]), int(source[b - 1]) + 1, e) for k, (a, b, e) in sorted(best.items())]
+        return brief + [(self.items[k][0], int(source[a]), int(source[b - 1]) + 1, e) for k, (a, b, e) in sorted(best.items())]
 
     def _bands(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, first diagonal, width) of the bands with enough shared q-grams."""
@@ -166,7 +171,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     An item counts as held if a part of the text equals it but for edits to a
     tenth of its length, where case, punctuation and white space don't count.
     Of several such places the best is given, in UTF-8 bytes of the text.  Items
-    of fewer than 16 letters and digits are not looked for.  Null and empty texts
+    of fewer than 16 letters, digits and spaces must occur without edits, as whole
+    words.  Null and empty texts
     hold nothing; repeated rows are each reported.  The items are taken in blocks
     of bounded size, each compared with all documents.
     """

@@ -68,28 +68,29 @@ def mix_to_weights(docs: DataFrame, size: Column | None = None, source_col: str
     cells = counts.withColumn("in_size", F.coalesce(F.sum("count").over(by_cell), F.lit(0)))
     cells = cells.alias("c").join(by_size.alias("s"), (F.col("c.source").eqNullSafe(F.col("s.source")))
                                   & (F.col("c.mix_size") == F.col("s.mix_size")))
-    cells = cells.select("c.source", "c.mix_size", "c.mix_cell", (F.col("in_size") + F.col("smaller")).alias("before"))
+    cells = cells.select("c.source", "c.mix_size", "c.mix_cell", (F.col("in_size") + F.col("smaller")).alias("mix_before"))
     cells = cells.alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("c.source").alias("mix_source"), F.col("mix_size").alias("cell_size"), F.col("mix_cell").alias("cell"),
-        "before", F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"))
+        F.col("c.source").alias("mix_source"), F.col("mix_size").alias("mix_cell_size"), F.col("mix_cell").alias("mix_cell_name"),
+        "mix_before", F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"))
 
     ranked = sized.withColumn("mix_rank", F.row_number().over(
         Window.partitionBy(source_col, "mix_size", "mix_cell").orderBy(id_col)))
     joined = ranked.join(cells, F.col(source_col).eqNullSafe(F.col("mix_source"))
-                         & (F.col("mix_size") == F.col("cell_size")) & (F.col("mix_cell") == F.col("cell")))
+                         & (F.col("mix_size") == F.col("mix_cell_size")) & (F.col("mix_cell") == F.col("mix_cell_name")))
     # A dyadic offset keeps sums with a whole rate exact.
     offset = F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     rate = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(0.0)
-    place = F.col("before") + F.col("mix_rank")
+    place = F.col("mix_before") + F.col("mix_rank")
     copies = F.floor(offset + rate * place) - F.floor(offset + rate * (place - 1))
     return joined.withColumn("mix_copies", copies.cast("int")).drop(
-        "mix_rank", "mix_cell", "mix_source", "cell_size", "cell", "before")
+        "mix_rank", "mix_cell", "mix_source", "mix_cell_size", "mix_cell_name", "mix_before")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, with its own columns."""
+    """The mix itself: each row of ``docs`` as often as it is taken, with its own columns but those that start with ``mix_``."""
     taken = mix_to_weights(docs, **options).where("mix_copies > 0")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(
+        *[c for c in docs.columns if not c.startswith("mix_")])
 
 
 def source_mixture(spark, data_dir: str) -> DataFrame:

@@ -19,14 +19,15 @@ from xxhash import xxh3_64_intdigest
 
 
 LEAST_WORDS = 25
-_UNIT = re.compile(r"[^\n.!?]*[^\s.!?][^\n.!?]*[.!?]*")
+_UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 
 
 def text_units(text: str) -> Iterator[tuple[int, int, int, int]]:
     """(start, end, words, digest) of each unit; case, white space and outer punctuation don't count."""
     for found in _UNIT.finditer(text):
         words = found[0].rstrip(".!?").lower().split()
-        yield found.start(), found.end(), len(words), xxh3_64_intdigest(" ".join(words)) - (1 << 63)
+        if words:
+            yield found.start(), found.end(), len(words), xxh3_64_intdigest(" ".join(words)) - (1 << 63)
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +75,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the passages cut out of their texts; ``removed`` lists their original places."""
-    spans = passages.groupBy(F.col(id_col).alias("cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    joined = docs.drop("removed").join(spans, F.col(id_col) == F.col("cut_id"), "left").drop("cut_id")
+    spans = passages.groupBy(F.col(id_col).alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    joined = docs.drop("removed").join(spans, F.col(id_col) == F.col("_cut_id"), "left").drop("_cut_id")
     text = F.col(text_col)
     kept = F.aggregate("removed", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), lambda done, cut: F.struct(
         F.concat(done["text"], F.substring(text, done["at"] + 1, cut["start"] - done["at"])).alias("text"), cut["end"].alias("at")),

@@ -42,14 +42,14 @@ def pack_into_shards(docs: DataFrame, shards: int = SHARDS, group: Column | None
     packed as cells of several groups by hash, so that the packing itself sees a
     bounded number of items, whatever the size of the table.
 
-    Null texts form one group of zero words.  Repeated rows are kept.  Columns
-    named ``shard`` or ``slot`` are replaced.
+    Null and empty texts form one group of zero words.  Repeated rows are kept.  Columns
+    named ``shard`` or ``slot`` are replaced; none may start with ``_pack_``.
     """
     spark = docs.sparkSession
     text = F.col(text_col)
     loads = loads or [byte_size(text) + 1, word_count(text), F.lit(1)]
     measures = [f"load_{k}" for k in range(len(loads))]
-    name = F.xxhash64(text if group is None else group)
+    name = F.xxhash64(F.coalesce(text, F.lit("")) if group is None else group)
     docs = docs.drop("shard", "slot")
     items = docs.select(F.col(id_col).alias("id"), name.alias("group"), *[c.cast("double").alias(m) for c, m in zip(loads, measures)])
     sums = lambda: [F.sum(m).alias(m) for m in measures]
@@ -68,29 +68,29 @@ def pack_into_shards(docs: DataFrame, shards: int = SHARDS, group: Column | None
     order = pieces.groupby("group").cumcount() if len(pieces) else []
     placed = [(int(g), int(k), int(s)) for g, k, s in zip(pieces.group, order, chosen)]
     placed_cells = [(int(c), int(s)) for c, s in zip(light.cell, chosen[len(pieces):])]
-    split = spark.createDataFrame(placed, "heavy_group long, piece int, heavy_shard int")
-    split = split.groupBy("heavy_group").agg(F.map_from_entries(F.collect_list(F.struct("piece", "heavy_shard"))).alias("heavy_shards"))
-    cells = spark.createDataFrame(placed_cells, "light_cell long, light_shard int")
+    split = spark.createDataFrame(placed, "_pack_heavy_group long, piece int, _pack_heavy_shard int")
+    split = split.groupBy("_pack_heavy_group").agg(F.map_from_entries(F.collect_list(F.struct("piece", "_pack_heavy_shard"))).alias("_pack_heavy_shards"))
+    cells = spark.createDataFrame(placed_cells, "_pack_light_cell long, _pack_light_shard int")
 
-    named = docs.withColumn("pack_group", name).join(F.broadcast(split), F.col("pack_group") == F.col("heavy_group"), "left")
-    named = named.join(F.broadcast(cells), F.pmod("pack_group", F.lit(_CELLS)) == F.col("light_cell"), "left")
+    named = docs.withColumn("_pack_group", name).join(F.broadcast(split), F.col("_pack_group") == F.col("_pack_heavy_group"), "left")
+    named = named.join(F.broadcast(cells), F.pmod("_pack_group", F.lit(_CELLS)) == F.col("_pack_light_cell"), "left")
     by_id = F.xxhash64(F.col(id_col))
-    shard = F.coalesce(F.element_at("heavy_shards", F.pmod(by_id, F.size("heavy_shards")).cast("int")), F.col("light_shard"))
-    named = named.withColumn("shard", shard).withColumn("pack_slot", F.pmod(F.xxhash64("pack_group", by_id), F.lit(_SLOTS * shards)))
-    return number_slots(named, F.col(id_col)).drop("pack_group", "heavy_group", "heavy_shards", "light_cell", "light_shard")
+    shard = F.coalesce(F.element_at("_pack_heavy_shards", F.pmod(by_id, F.size("_pack_heavy_shards")).cast("int")), F.col("_pack_light_shard"))
+    named = named.withColumn("shard", shard).withColumn("_pack_slot", F.pmod(F.xxhash64("_pack_group", by_id), F.lit(_SLOTS * shards)))
+    return number_slots(named, F.col(id_col)).drop("_pack_group", "_pack_heavy_group", "_pack_heavy_shards", "_pack_light_cell", "_pack_light_shard")
 
 
 def number_slots(docs: DataFrame, order: Column) -> DataFrame:
-    """Number the rows of each ``shard`` from 0, from counts of its ``pack_slot`` sections."""
-    counts = docs.groupBy("shard", "pack_slot").count()
-    earlier = Window.partitionBy("shard").orderBy("pack_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(F.col("shard").alias("in_shard"), F.col("pack_slot").alias("section"),
-                           F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("section_start"))
-    rank = F.row_number().over(Window.partitionBy("shard", "pack_slot").orderBy(order)) - 1
+    """Number the rows of each ``shard`` from 0, from counts of its ``_pack_slot`` sections."""
+    counts = docs.groupBy("shard", "_pack_slot").count()
+    earlier = Window.partitionBy("shard").orderBy("_pack_slot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("shard").alias("_pack_in_shard"), F.col("_pack_slot").alias("_pack_section"),
+                           F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_pack_section_start"))
+    rank = F.row_number().over(Window.partitionBy("shard", "_pack_slot").orderBy(order)) - 1
     ranked = docs.withColumn("slot", rank)
-    joined = ranked.join(starts, (F.col("shard") == F.col("in_shard")) & (F.col("pack_slot") == F.col("section")))
-    return joined.withColumn("slot", F.col("slot") + F.col("section_start")).drop(
-        "in_shard", "section", "section_start", "pack_slot")
+    joined = ranked.join(starts, (F.col("shard") == F.col("_pack_in_shard")) & (F.col("_pack_slot") == F.col("_pack_section")))
+    return joined.withColumn("slot", F.col("slot") + F.col("_pack_section_start")).drop(
+        "_pack_in_shard", "_pack_section", "_pack_section_start", "_pack_slot")
 
 
 def balanced_shards(spark, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def balanced_shards(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.col("text")
     sized = stored(docs.select("doc_id", (byte_size(text) + 1).alias("size"), word_count(text).alias("words"),
-                               F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.xxhash64("text").alias("copies")), "sized")
+                               F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("copies")), "sized")
     packed = pack_into_shards(sized, group=F.col("copies"), loads=[F.col("size"), F.col("words"), F.lit(1)])
     return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
