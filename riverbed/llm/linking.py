@@ -99,21 +99,42 @@ def _each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, b
             yield table.slice(start, end - start), bool(names[1, start] != names[2, start])
 
 
-def _flag_groups(batches: Iterator[pa.RecordBatch], near: Callable[[pa.Table, bool], np.ndarray]) -> Iterator[pa.RecordBatch]:
+class Clusters:
+    """Members of a group that may be linked, directly or through others."""
+
+    def __init__(self, members: int):
+        self.label = np.arange(members)
+
+    def join(self, member: int, others: np.ndarray) -> None:
+        if len(others):
+            labels = np.append(self.label[others], self.label[member])
+            self.label[np.isin(self.label, labels)] = labels.min()
+
+    def named(self, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The members that are not alone, and a name for each one's cluster, the same wherever these members meet."""
+        times = np.bincount(self.label, minlength=len(digest))
+        some = np.flatnonzero(times[self.label] > 1)
+        names = np.zeros(len(digest), U64)
+        np.add.at(names, self.label[some], mix(digest[some].view(U64)))
+        return some, names[self.label[some]].view(np.int64)
+
+
+def _near_clusters(batches: Iterator[pa.RecordBatch], near: Callable[[pa.Table, bool], Clusters]) -> Iterator[pa.RecordBatch]:
     for group, crossing in _each_group(batches):
-        flagged = group.select([*GROUP, "block", "digest", "root"]).filter(pa.array(near(group, crossing)))
-        yield from flagged.combine_chunks().to_batches()
+        digest, root = group["digest"].to_numpy(), group["root"].to_numpy()
+        some, names = near(group, crossing).named(digest)
+        if len(some):
+            yield pa.record_batch([pa.array(names), pa.array(digest[some]), pa.array(root[some])], ["cluster", "digest", "root"])
 
 
-def link_group(digest: np.ndarray, root: np.ndarray, block: np.ndarray, sets: list[np.ndarray], crossing: bool,
-               share: int) -> list[tuple[int, int]]:
-    """Links of a group that join two components; members that are joined already are not compared."""
+def link_group(digest: np.ndarray, root: np.ndarray, sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
+    """Links of a cluster that join two components; members that are joined already are not compared."""
     length = np.array([len(s) for s in sets])
     start = np.cumsum(length) - length
     flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
     mark, root, found = np.zeros(int(flat.max()) + 1, np.int32), root.copy(), []
     for k in range(len(sets) - 1):
-        others = np.flatnonzero((root[k + 1:] != root[k]) & ((block[k + 1:] != block[k]) | (not crossing))) + k + 1
+        others = np.flatnonzero(root[k + 1:] != root[k]) + k + 1
         if not len(others):
             continue
         own = flat[start[k]:start[k + 1]]
@@ -127,23 +148,26 @@ def link_group(digest: np.ndarray, root: np.ndarray, block: np.ndarray, sets: li
     return found
 
 
-def _link_groups(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
-    for group, crossing in _each_group(batches):
-        shingles = group["shingles"].combine_chunks()
-        ends = np.cumsum(shingles.value_lengths().to_numpy())
-        sets = np.split(shingles.flatten().to_numpy(), ends[:-1])
-        links = link_group(*(group[c].to_numpy() for c in ("digest", "root", "block")), sets, crossing, share)
-        pairs = np.array(links, np.int64).reshape(-1, 2)
+def _link_clusters(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
+    for table in groups_of(batches, ["cluster"]):
+        found, names = [], table["cluster"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
+        for start, end in zip(starts, np.r_[starts[1:], len(table)]):
+            shingles = table["shingles"].slice(start, end - start).combine_chunks()
+            sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())[:-1])
+            found += link_group(table["digest"].to_numpy()[start:end], table["root"].to_numpy()[start:end], sets, share)
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         yield pa.record_batch([pa.array(pairs.min(1)), pa.array(pairs.max(1))], ["a", "b"])
 
 
 def links_left(shared: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame,
-               near: Callable[[pa.Table, bool], np.ndarray], share: int, width: int) -> DataFrame:
+               near: Callable[[pa.Table, bool], Clusters], share: int, width: int) -> DataFrame:
     """Links ``(a, b)`` that groups of ``shared`` ``(key, digest)`` still need, given the components so far.
 
     ``roots`` has ``(node, root)`` for linked digests, ``classes`` ``(digest, id,
-    size, sketch)``.  ``near`` takes a group and tells which members may link to a
-    member of another component, by size and sketch.
+    size, sketch)``.  ``near`` takes a group and joins those members of different
+    components that may be linked, by size and sketch.  The same members often meet
+    in many groups; their sets are compared once.
     """
     rest = shared.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     rest = rest.select("key", "digest", F.coalesce("root", "digest").alias("root")).join(classes.select("digest", "size"), "digest")
@@ -154,8 +178,9 @@ def links_left(shared: DataFrame, roots: DataFrame, classes: DataFrame, docs: Da
     rest = rest.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rest = rest.select("key", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
                        "block", "digest", "size", "root", "sketch")
-    flagged = rest.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(
-        partial(_flag_groups, near=near), "key long, low int, high int, block int, digest long, root long")
-    flagged = stored(flagged, "flagged")
-    whole = flagged.join(shingle_sets(flagged.select("digest"), classes, docs, width), "digest")
-    return whole.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(partial(_link_groups, share=share), "a long, b long").distinct()
+    clusters = rest.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(
+        partial(_near_clusters, near=near), "cluster long, digest long, root long")
+    clusters = stored(clusters.distinct(), "clusters")
+    whole = clusters.join(shingle_sets(clusters.select("digest"), classes, docs, width), "digest")
+    return whole.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(
+        partial(_link_clusters, share=share), "a long, b long").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import components
-from riverbed.llm.linking import centres, confirmed_pairs, links_left, set_digest
+from riverbed.llm.linking import Clusters, centres, confirmed_pairs, links_left, set_digest
 from riverbed.llm.shingles import U64, mix, shingle_set, text_bytes
 from riverbed.llm.storage import stored
 
@@ -68,17 +68,15 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(equal >= LEAST_EQUAL))
 
 
-def _near_members(group: pa.Table, crossing: bool) -> np.ndarray:
-    """Which members have a similar signature in another component."""
+def _near_members(group: pa.Table, crossing: bool) -> Clusters:
+    """Join members of different components with similar signatures."""
     sketch, size, root, block = _signatures(group["sketch"]), *(group[c].to_numpy() for c in ("size", "root", "block"))
-    near = np.zeros(len(group), bool)
+    near = Clusters(len(group))
     for k in range(len(group) - 1):
         other = np.arange(k + 1, len(group))
         other = other[(root[other] != root[k]) & ((block[other] != block[k]) | (not crossing))]
         other = other[100 * np.minimum(size[other], size[k]) >= SHARE * np.maximum(size[other], size[k])]
-        other = other[(sketch[other] == sketch[k]).sum(1) >= LEAST_EQUAL]
-        near[other] = True
-        near[k] |= len(other) > 0
+        near.join(k, other[(sketch[other] == sketch[k]).sum(1) >= LEAST_EQUAL])
     return near
 
 

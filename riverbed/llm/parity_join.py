@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import components
-from riverbed.llm.linking import centres, confirmed_pairs, links_left, set_digest
+from riverbed.llm.linking import Clusters, centres, confirmed_pairs, links_left, set_digest
 from riverbed.llm.shingles import U64, mix, shingle_set, text_bytes
 from riverbed.llm.storage import stored
 
@@ -114,8 +114,8 @@ def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _near_members(group: pa.Table, crossing: bool) -> np.ndarray:
-    """Which members have a sketch in another component that allows a link."""
+def _near_members(group: pa.Table, crossing: bool) -> Clusters:
+    """Join members of different components whose sketches allow a link."""
     size = group["size"].to_numpy()
     order = np.argsort(size, kind="stable")
     size, root, block = size[order], *(group[c].to_numpy()[order] for c in ("root", "block"))
@@ -123,16 +123,14 @@ def _near_members(group: pa.Table, crossing: bool) -> np.ndarray:
     lengths = np.array([len(sketches[k]) // 8 for k in order])
     # Sizes rise, so the partners of a row have sketches of its own length or the double one.
     width = {w: _folded_rows(sketches, order, lengths, w) for w in np.unique(lengths)}
-    near = np.zeros(len(order), bool)
+    near = Clusters(len(order))
     for k in range(len(order) - 1):
         other = np.arange(k + 1, int(np.searchsorted(size, size[k] * 4 // 3, "right")))
         other = other[(root[other] != root[k]) & ((block[other] != block[k]) | (not crossing))]
         if len(other):
             base, rows = width[lengths[k]]
             apart = np.bitwise_count(rows[other - base] ^ rows[k - base]).sum(1)
-            other = other[apart <= (size[other] + size[k]) // 7]
-            near[order[other]] = True
-            near[order[k]] |= len(other) > 0
+            near.join(order[k], order[other[apart <= (size[other] + size[k]) // 7]])
     return near
 
 

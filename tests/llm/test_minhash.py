@@ -66,6 +66,6 @@ def test_a_group_yields_fewer_links_than_members():
     base = np.arange(1000)
     sets = [np.sort(np.r_[rng.choice(base, 960, replace=False), 10_000 + k]) for k in range(50)] + [np.arange(5000, 5010)]
     names = np.arange(51)
-    links = link_group(names, names, np.zeros(51, int), sets, False, 85)
+    links = link_group(names, names, sets, 85)
     assert len(links) == 49 and {x for link in links for x in link} == set(range(50))
-    assert len(link_group(names, names, names % 2, sets, True, 85)) == 49
+    assert len(link_group(names[:50], names[:50] % 2, sets[:50], 85)) == 1
