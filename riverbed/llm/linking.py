@@ -172,7 +172,11 @@ def links_left(shared: DataFrame, roots: DataFrame, classes: DataFrame, docs: Da
     rest = shared.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     rest = rest.select("key", "digest", F.coalesce("root", "digest").alias("root")).join(classes.select("digest", "size"), "digest")
     blocks = F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("size") / _BLOCK_SHINGLES)).cast("int")
-    mixed = rest.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other"), blocks.alias("blocks")).where("one <> other")
+    members = F.struct(F.count("*"), F.bit_xor(F.xxhash64("digest")), F.sum(F.hash("digest")))
+    mixed = rest.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other"), blocks.alias("blocks"),
+                                    members.alias("members")).where("one <> other")
+    # Similar texts share many keys; of groups with the same members one is enough.
+    mixed = mixed.groupBy("members", "blocks").agg(F.min("key").alias("key"))
     rest = rest.join(mixed.select("key", "blocks"), "key").join(classes.select("digest", "sketch"), "digest")
     rest = rest.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
     rest = rest.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
