@@ -9,8 +9,11 @@ Here the ordering column is cut into contiguous ranges ("buckets").  Each
 (key, bucket) is scanned by its own window task, and what the earlier
 buckets of the same key contribute -- their sum, count, maximum or minimum
 -- is computed from a small per-bucket summary and added in with one join.
-The big input is shuffled once, on (key, bucket); the summary has at most
-one row per key and bucket.
+The big input is shuffled once, on (key, bucket).
+
+Only keys with a large share of all rows need that.  The others, however many
+there are, are scanned whole in one window task each and have no summary, so
+that the second step has a few rows per bucket and not one per rare key.
 
 Frames:
   ``rows``    every row up to and including this one (ties in the order
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMBINE_KINDS = ("sum", "count", "max", "min")
+WHOLE = -1  # the bucket of keys that are scanned whole
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,11 @@ def ordinal(df: DataFrame, order: str) -> Column:
     return F.col(order).cast("long")
 
 
+def key_hash(keys: list[str]) -> Column:
+    """One long per key; equal keys have equal ones."""
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
 def default_bucket_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(16, 4 * parts)
@@ -100,6 +109,9 @@ class QuantileBucketing:
     only that value.  Valid for the ``rows`` frame without tiebreak columns
     (tied rows in any order) and for the ``before`` frame, whose carry then
     leaves out earlier buckets of the row's own value.
+
+    ``frequent`` has the hashes of the keys whose rows are cut into buckets; rows
+    of other keys share the bucket ``WHOLE``.  If it is None, all keys are cut.
     """
 
     splits: tuple[float, ...]
@@ -107,6 +119,7 @@ class QuantileBucketing:
     seed: int = 7
     low: int = 0
     steps: int = 1024
+    frequent: tuple[int, ...] | None = None
 
     def without_tie_splitting(self) -> "QuantileBucketing":
         return replace(self, split_ties=False)
@@ -131,16 +144,17 @@ class QuantileBucketing:
 
 
 def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
-                   split_ties: bool = False) -> QuantileBucketing:
+                   split_ties: bool = False, keys: list[str] | None = None) -> QuantileBucketing:
     """Choose ``buckets`` contiguous ranges of the ordering column holding
-    about equal numbers of rows.
+    about equal numbers of rows, for scans per ``keys``.
 
-    Runs one approximate-quantile pass over the ordering column (a
-    Greenwald-Khanna sketch per task, merged); only the boundaries, at most
-    ``buckets - 1`` numbers, reach the driver.
+    One pass over the ordering and key columns sketches the quantiles and the
+    keys that hold more rows than a bucket.  Only the boundaries and the hashes
+    of those keys, fewer than ``buckets`` of each, reach the driver.  A key that
+    the sketch misses has few more rows than a bucket and is scanned whole.
     """
     buckets = buckets or default_bucket_count(df)
-    ordinals = df.select(ordinal(df, order).alias("_o"))
+    ordinals = df.select(ordinal(df, order).alias("_o"), key_hash(keys or []).alias("_h"))
     shape = QuantileBucketing(())
     if split_ties:
         least, most = ordinals.agg(F.min("_o"), F.max("_o")).first()
@@ -148,10 +162,16 @@ def plan_bucketing(df: DataFrame, order: str, buckets: int | None = None,
         split_ties = spare > 0  # else doubles have no room for a fraction
         if split_ties:
             shape = QuantileBucketing((), True, low=least or 0, steps=1 << min(spare, 20))
-    values = ordinals.select(shape.value("_o").alias("_bv"))
+    if buckets < 2:
+        return shape
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = values.approxQuantile("_bv", probs, min(0.01, 0.25 / buckets)) if probs else []
-    inner = {b for b in bounds if b is not None}
+    sketches = [F.percentile_approx("_bv", probs, max(100, 4 * buckets)), F.count("*")]
+    if keys:
+        sketches.append(F.expr(f"approx_top_k(_h, {buckets}, {min(16 * buckets, 1_000_000)})"))
+    bounds, rows, *top = ordinals.select(shape.value("_o").alias("_bv"), "_h").agg(*sketches).first()
+    inner = set(bounds or [])
+    if keys:
+        shape = replace(shape, frequent=tuple(t["item"] for t in top[0] or [] if t["count"] * buckets > rows))
     if split_ties:
         # A boundary inside [v, v + 1) splits the rows tied at v; fencing
         # that range with boundaries at v and v + 1 keeps the split rows in
@@ -263,22 +283,26 @@ def running_aggregates(df: DataFrame, keys: list[str], order: str, specs: list[R
     ties_free = (all(s.frame in ("rows", "before") for s in specs) and not tiebreak
                  and _row_order_is_reproducible(df))
     if "_bkt" not in original:
-        bucketing = bucketing or plan_bucketing(df, order, split_ties=ties_free)
+        bucketing = bucketing or plan_bucketing(df, order, split_ties=ties_free, keys=keys)
         if isinstance(bucketing, QuantileBucketing) and bucketing.split_ties and not ties_free:
             bucketing = bucketing.without_tie_splitting()
         work = bucketing.bucket("_ord", work)
+    frequent = bucketing.frequent if isinstance(bucketing, QuantileBucketing) else None
+    if frequent is not None:
+        work = work.withColumn("_bkt", F.when(key_hash(keys).isin(*frequent), F.col("_bkt")).otherwise(F.lit(WHOLE)))
     work, kcols = null_safe_keys(work, keys)
     for i, s in enumerate(specs):
         work = work.withColumn(f"_v{i}", s.expr)
 
     # Two passes over the (column-pruned) input: the per-bucket summary is
-    # combined map-side, so only one row per key, bucket and task crosses
-    # the network; the within-bucket scan is the one full shuffle.
+    # combined map-side, so only one row per frequent key, bucket and task
+    # crosses the network; the within-bucket scan is the one full shuffle.
     group = kcols + ["_bkt"]
     split = isinstance(bucketing, QuantileBucketing) and bucketing.split_ties
     strict = split and any(s.frame == "before" for s in specs)
     extents = [F.min("_ord").alias("_mn"), F.max("_ord").alias("_mx")] if strict else []
-    summary = work.groupBy(*group).agg(
+    cut = work if frequent is None else work.where(F.col("_bkt") != WHOLE)
+    summary = cut.groupBy(*group).agg(
         *[_bucket_agg(s.kind, F.col(f"_v{i}")).alias(f"_s{i}") for i, s in enumerate(specs)], *extents)
     earlier = Window.partitionBy(*kcols).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(

@@ -50,7 +50,7 @@ def word_count_changelog(tokens: DataFrame, order: str = "line_id", pos: str = "
     into its copies again.  So a heavily redelivered line is one row per token
     for the scan, however many copies there are.
     """
-    bucketing = plan_bucketing(tokens, order)
+    bucketing = plan_bucketing(tokens, order, keys=[token])
     counted = tokens.groupBy(*tokens.columns).agg(F.count(F.lit(1)).alias("_copies"))
     summed = running_aggregates(counted, [token], order, [Running("_upto", "sum", F.col("_copies"))],
                                 tiebreak=[pos], bucketing=bucketing)

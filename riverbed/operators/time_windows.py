@@ -67,7 +67,7 @@ def sessions(df: DataFrame, time_col: str, gap_s: float, keys: list[str] | None
     """
     keys = keys or []
     gap_us = int(gap_s * 1_000_000)
-    bucketing = bucketing or plan_bucketing(df, time_col)
+    bucketing = bucketing or plan_bucketing(df, time_col, keys=keys)
     t = F.unix_micros(F.col(time_col))
     step1 = running_aggregates(df, keys, time_col,
                                [Running("_prev", "max", t, frame="before")], bucketing=bucketing)

@@ -10,8 +10,8 @@ from riverbed.__main__ import available_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow", "MapInArrow")
-# Jobs whose per-task work is deliberately a pandas function over Arrow batches.
-USES_PANDAS = set()
+# Jobs that run a user's own Python functions over Arrow batches.
+USES_PANDAS = {"province_user_aggregate", "rolling_reduce_custom_fold"}
 AGGREGATED = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "TakeOrderedAndProject",
               "GlobalLimit", "LocalLimit")
 

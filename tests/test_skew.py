@@ -102,3 +102,17 @@ def test_changelog_numbers_every_copy_of_a_redelivered_line(spark):
     seen = {r.line_id: (r.least, r.most, r.times) for r in log.where("word = 'w'").groupBy("line_id").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.countDistinct("n").alias("times")).collect()}
     assert seen == {5: (1, 1, 1), 1 << 40: (2, 70_001, 70_000), (1 << 40) + 1: (70_002, 70_002, 1)}
+
+
+def test_only_frequent_keys_are_cut_into_buckets(spark):
+    # Made-up rows for the test: one key with a third of all rows, and thousands with two each.
+    rows = spark.range(9000).selectExpr("id AS seq", "IF(id % 3 = 0, 'hot', concat('w', id % 3001)) AS word", "CAST(id % 7 AS INT) AS cnt")
+    plan = plan_bucketing(rows, "seq", buckets=16, keys=["word"])
+    hot = rows.where("word = 'hot'").select(F.xxhash64("word")).first()[0]
+    assert plan.frequent == (hot,)
+    got = {(r.seq, r.running_sum) for r in rolling.rolling_sum(rows, ["word"], "seq", "cnt").collect()}
+    totals, expected = Counter(), set()
+    for r in rows.orderBy("seq").collect():
+        totals[r.word] += r.cnt
+        expected.add((r.seq, totals[r.word]))
+    assert got == expected
