@@ -515,7 +515,9 @@ def live_processing_time_windows(spark: SparkSession, data_dir: str, size_s: flo
     (``riverbed.streaming.jobs.live_processing_time_windows``) stamps each
     micro-batch as it runs."""
     ticks = _counted(spark, data_dir).withColumn("proc_ts", F.current_timestamp())
-    aggs = [F.count(F.lit(1)).alias("records"), F.sum(F.col("cnt").cast("long")).alias("total")]
+    # The records of one instant are always in the same windows, so they are summed up first.
+    ticks = ticks.groupBy("proc_ts").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("cnt").cast("long")).alias("cnt"))
+    aggs = [F.sum("n").alias("records"), F.sum("cnt").alias("total")]
     tumbling = tw.windowed(ticks, "proc_ts", size_s, aggs=aggs)
     sliding = tw.windowed(ticks, "proc_ts", size_s, slide_s, aggs=aggs)
     session = tw.sessions(ticks, "proc_ts", gap_s, aggs=aggs).withColumnsRenamed(

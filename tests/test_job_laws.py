@@ -163,3 +163,13 @@ def test_heavy_hitters_bounds(spark, sf):
             assert w not in got
     for w, e in got.items():
         assert abs(e - freq[w]) <= 0.001 * n
+
+
+def test_processing_time_sessions_scan_instants_and_not_records(spark, data_root, monkeypatch):
+    scanned, sessions = [], tick_jobs.tw.sessions
+    monkeypatch.setattr(tick_jobs.tw, "sessions", lambda rows, *a, **b: (scanned.append(rows.count()), sessions(rows, *a, **b))[1])
+    source = os.path.join(data_root, "sf0.001")
+    found = tick_jobs.live_processing_time_windows(spark, source).collect()
+    expected = duck(source).sql("SELECT count(cnt), sum(cnt)::BIGINT FROM word_ticks").fetchall()[0]
+    assert scanned == [1] and Counter(r.kind for r in found) == {"tumbling": 1, "sliding": 2, "session": 1}
+    assert {(r.records, r.total) for r in found} == {expected}
