@@ -128,3 +128,23 @@ def test_a_live_job_starts_by_name(spark, data_root, scratch_dir, monkeypatch):
     source = os.path.join(data_root, "sf0.001")
     main(["sales_record_alerts", source, f"{scratch_dir}/out", "--live", f"{scratch_dir}/checkpoint"])
     assert_same_rows(spark_rows(spark.read.parquet(f"{scratch_dir}/out")), duck_rows(duck(source), plans.SALES_RECORD_ALERTS_SQL))
+
+
+@pytest.mark.parametrize("name, module, start, order", [
+    ("province_leading_city", live, "start_leading_city", "sale_id")])
+def test_large_tables_come_in_parts(spark, data_root, monkeypatch, name, module, start, order):
+    source, whole = os.path.join(data_root, "sf0.001"), getattr(plans, name)
+    expected, rows = spark_rows(whole(spark, source)), []
+    run = getattr(module, start)
+
+    def watched(stream, *paths, **options):
+        query = run(stream, *paths, **options)
+        query.awaitTermination()
+        rows.append(sum(p["numInputRows"] for p in query.recentProgress))
+        return query
+
+    monkeypatch.setattr(module, start, watched)
+    most = 150 if name == "province_leading_city" else 1000
+    monkeypatch.setattr(plans, "PART_ROWS", most)
+    assert_same_rows(spark_rows(whole(spark, source)), expected, name)
+    assert len(rows) == 3 and max(rows) < 1.2 * most
