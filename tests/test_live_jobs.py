@@ -131,7 +131,7 @@ def test_a_live_job_starts_by_name(spark, data_root, scratch_dir, monkeypatch):
 
 
 @pytest.mark.parametrize("name, module, start, order", [
-    ("province_leading_city", live, "start_leading_city", "sale_id")])
+    ("province_leading_city", live, "start_leading_city", "sale_id"), ("live_word_windows", live, "start_word_windows", "seq")])
 def test_large_tables_come_in_parts(spark, data_root, monkeypatch, name, module, start, order):
     source, whole = os.path.join(data_root, "sf0.001"), getattr(plans, name)
     expected, rows = spark_rows(whole(spark, source)), []
@@ -148,3 +148,14 @@ def test_large_tables_come_in_parts(spark, data_root, monkeypatch, name, module,
     monkeypatch.setattr(plans, "PART_ROWS", most)
     assert_same_rows(spark_rows(whole(spark, source)), expected, name)
     assert len(rows) == 3 and max(rows) < 1.2 * most
+
+
+def test_windows_stay_whole_when_times_fall_back_between_parts(spark, scratch_dir, monkeypatch):
+    rng = random.Random(3)
+    rows = [(k, 1_772_000_000 + k // 2 - rng.choice([0, 0, 90]), 0, k, rng.choice("ab"), rng.randint(1, 9)) for k in range(600)]
+    ticks = spark.createDataFrame(rows, "seq long, at long, partition_no int, ts_ms long, word string, cnt int")
+    ticks = ticks.selectExpr("seq", "timestamp_seconds(at) AS arrival_ts", "partition_no", "ts_ms", "word", "cnt")
+    ticks.coalesce(1).write.parquet(f"{scratch_dir}/word_ticks.parquet")
+    expected = spark_rows(plans.live_word_windows(spark, scratch_dir))
+    monkeypatch.setattr(plans, "PART_ROWS", 200)
+    assert_same_rows(spark_rows(plans.live_word_windows(spark, scratch_dir)), expected)
