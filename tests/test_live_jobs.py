@@ -131,7 +131,8 @@ def test_a_live_job_starts_by_name(spark, data_root, scratch_dir, monkeypatch):
 
 
 @pytest.mark.parametrize("name, module, start, order", [
-    ("province_leading_city", live, "start_leading_city", "sale_id"), ("live_word_windows", live, "start_word_windows", "seq")])
+    ("province_leading_city", live, "start_leading_city", "sale_id"), ("live_word_windows", live, "start_word_windows", "seq"),
+    ("session_event_time", marked, "start_event_sessions", "seq")])
 def test_large_tables_come_in_parts(spark, data_root, monkeypatch, name, module, start, order):
     source, whole = os.path.join(data_root, "sf0.001"), getattr(plans, name)
     expected, rows = spark_rows(whole(spark, source)), []
