@@ -160,3 +160,15 @@ def test_windows_stay_whole_when_times_fall_back_between_parts(spark, scratch_di
     expected = spark_rows(plans.live_word_windows(spark, scratch_dir))
     monkeypatch.setattr(plans, "PART_ROWS", 200)
     assert_same_rows(spark_rows(plans.live_word_windows(spark, scratch_dir)), expected)
+
+
+def test_orders_of_one_category_are_dealt_to_many_keys(spark, scratch_dir):
+    at = "timestamp_seconds(1772000000 + id)"
+    spark.range(4000).selectExpr("id AS seq", f"{at} AS arrival_ts", "'o' AS order_id", "'c' AS category_id", "'1' AS amount").write.parquet(f"{scratch_dir}/o")
+    spark.range(1).selectExpr("'c' AS category_id", "'name' AS name", f"{at} AS updated_at").write.parquet(f"{scratch_dir}/c")
+    streams = [spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/{t}").schema).parquet(f"{scratch_dir}/{t}") for t in "oc"]
+    live.start_orders_await_category(*streams, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    held = kept_state(spark, f"{scratch_dir}/checkpoint").selectExpr("max(size(orders))", "sum(size(orders))").first()
+    assert held[0] < 400 and held[1] > 3000
+    found = live.orders_with_rest(spark, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    assert found.where("category_name = 'name' AND released_ts IS NOT NULL").select("seq").distinct().count() == found.count() == 4000
